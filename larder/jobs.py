@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import master, sales
+from larder.plans import deliveries, master, orders, sales
 from larder.sources.tables import read_table
 
 
@@ -56,6 +56,55 @@ def sales_gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.gold(sales_silver_of(spark, tables_dir))
 
 
+def current_costs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return master.current_costs(cost_history_of(spark, tables_dir))
+
+
+def deliveries_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.bronze(read_table(spark, tables_dir, "delivery_receipts"))
+
+
+def deliveries_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.silver(
+        deliveries_bronze_of(spark, tables_dir), catalog_of(spark, tables_dir), current_costs_of(spark, tables_dir)
+    )
+
+
+def deliveries_quarantine_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.quarantine(
+        deliveries_bronze_of(spark, tables_dir), catalog_of(spark, tables_dir), current_costs_of(spark, tables_dir)
+    )
+
+
+def deliveries_gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.gold(deliveries_silver_of(spark, tables_dir))
+
+
+def limits_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.safety_limits(read_table(spark, tables_dir, "safety_thresholds"))
+
+
+def orders_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.bronze(read_table(spark, tables_dir, "replenishment_orders"))
+
+
+def _order_inputs(spark: SparkSession, tables_dir: str) -> tuple:
+    return (
+        orders_bronze_of(spark, tables_dir),
+        catalog_of(spark, tables_dir),
+        current_costs_of(spark, tables_dir),
+        limits_of(spark, tables_dir),
+    )
+
+
+def orders_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.silver(*_order_inputs(spark, tables_dir))
+
+
+def orders_quarantine_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.quarantine(*_order_inputs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- master data
 
 def product_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +177,98 @@ def sales_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass and fail counts of the sales expectations over silver rows."""
     return sales.expectation_counts(sales_silver_of(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- deliveries
+
+def deliveries_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries bronze: every landed delivery row with audit columns."""
+    return deliveries_bronze_of(spark, tables_dir)
+
+
+def deliveries_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated, enriched deliveries."""
+    return deliveries_silver_of(spark, tables_dir)
+
+
+def deliveries_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected deliveries, one row per broken rule."""
+    return deliveries_quarantine_of(spark, tables_dir)
+
+
+def deliveries_gold_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delivered quantity and cost per store, product and unit cost."""
+    return deliveries_gold_of(spark, tables_dir)
+
+
+def deliveries_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.invalid_summary(deliveries_quarantine_of(spark, tables_dir))
+
+
+def deliveries_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.feed_metrics(deliveries_silver_of(spark, tables_dir), deliveries_quarantine_of(spark, tables_dir))
+
+
+def deliveries_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.expectation_counts(deliveries_silver_of(spark, tables_dir))
+
+
+def delivery_price_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching price, wrong price, other supplier or no current cost, per sound delivery."""
+    return deliveries.price_diagnosis(deliveries_bronze_of(spark, tables_dir), current_costs_of(spark, tables_dir))
+
+
+def delivery_total_cost_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery lines whose total cost disagrees with quantity x unit cost."""
+    return deliveries.total_cost_mismatches(deliveries_bronze_of(spark, tables_dir))
+
+
+def delivery_cost_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sound deliveries judged against the cost in force on their shipment day and today."""
+    return deliveries.cost_then_and_now(deliveries_bronze_of(spark, tables_dir), cost_history_of(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- orders
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order line with the header fields."""
+    return orders.lines(orders_bronze_of(spark, tables_dir))
+
+
+def orders_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_silver_of(spark, tables_dir)
+
+
+def orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_quarantine_of(spark, tables_dir)
+
+
+def orders_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.gold(orders_silver_of(spark, tables_dir))
+
+
+def orders_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.invalid_summary(orders_quarantine_of(spark, tables_dir))
+
+
+def orders_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.feed_metrics(orders_silver_of(spark, tables_dir), orders_quarantine_of(spark, tables_dir))
+
+
+def orders_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.expectation_counts(orders_silver_of(spark, tables_dir))
+
+
+def order_threshold_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order line against its store's safety limit and the 3x cap."""
+    return orders.threshold_check(orders.lines(orders_bronze_of(spark, tables_dir)), limits_of(spark, tables_dir))
+
+
+def order_summary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's summary block checked against its own lines."""
+    return orders.summary_check(orders_bronze_of(spark, tables_dir))
+
+
+def duplicate_threshold_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-store pairs with more than one safety limit."""
+    return orders.duplicate_limit_keys(read_table(spark, tables_dir, "safety_thresholds"))
