@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import deliveries, master, orders, sales
+from larder.plans import analytics, deliveries, inventory, master, orders, profit, sales
 from larder.sources.tables import read_table
 
 
@@ -272,3 +272,125 @@ def order_summary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_threshold_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-store pairs with more than one safety limit."""
     return orders.duplicate_limit_keys(read_table(spark, tables_dir, "safety_thresholds"))
+
+
+# ---------------------------------------------------------------- profit and inventory
+
+def profit_all_days_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profit.profit_by_day(deliveries_gold_of(spark, tables_dir), sales_gold_of(spark, tables_dir))
+
+
+def daily_profit(spark: SparkSession, tables_dir: str, day: str = "2025-02-28") -> DataFrame:
+    """Profit per product and store for one day."""
+    return profit.daily_profit(
+        deliveries_gold_of(spark, tables_dir), sales_gold_of(spark, tables_dir), dt.date.fromisoformat(day)
+    )
+
+
+def daily_profit_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profit for every business day in either gold table."""
+    return profit_all_days_of(spark, tables_dir)
+
+
+def category_daily_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost, profit and margin per product category and day."""
+    return profit.category_margin(profit_all_days_of(spark, tables_dir), catalog_of(spark, tables_dir))
+
+
+def inventory_deltas_sales(spark: SparkSession, tables_dir: str, day: str = "2025-02-28") -> DataFrame:
+    """Stock decreases from one day's sales gold rows loaded after the sales mark."""
+    return inventory.sales_deltas(
+        sales_gold_of(spark, tables_dir), read_table(spark, tables_dir, "inventory_marks"), dt.date.fromisoformat(day)
+    )
+
+
+def inventory_deltas_deliveries(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") -> DataFrame:
+    """Stock increases from one day's delivery gold rows loaded after the deliveries mark."""
+    return inventory.delivery_deltas(
+        deliveries_gold_of(spark, tables_dir), read_table(spark, tables_dir, "inventory_marks"),
+        dt.date.fromisoformat(day),
+    )
+
+
+def inventory_export_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New stock movements since each process's mark, with the next marks."""
+    return inventory.incremental_movements(
+        sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir),
+        read_table(spark, tables_dir, "inventory_marks"),
+    )
+
+
+# ---------------------------------------------------------------- analytics
+
+def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_daily_revenue(sales_silver_of(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.payment_method_mix(sales_bronze_of(spark, tables_dir))
+
+
+def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_size_stats(sales_silver_of(spark, tables_dir))
+
+
+def basket_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.basket_value_quantiles(sales_silver_of(spark, tables_dir))
+
+
+def store_daily_distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.distinct_products_approx(sales_silver_of(spark, tables_dir))
+
+
+def top_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_products_per_store(sales_silver_of(spark, tables_dir))
+
+
+def short_shelf_life_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.short_shelf_life(deliveries_silver_of(spark, tables_dir))
+
+
+def running_stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.running_stock_position(sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir))
+
+
+def forecast_vs_actual_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.forecast_vs_actual(orders_silver_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
+
+
+def order_delivery_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.order_delivery_match(orders_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir))
+
+
+def sales_price_vs_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sales_price_vs_list(sales_silver_of(spark, tables_dir), price_history_of(spark, tables_dir))
+
+
+def resent_sales_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.resent_sales_baskets(read_table(spark, tables_dir, "pos_transactions"))
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.late_files(
+        read_table(spark, tables_dir, "pos_transactions"), read_table(spark, tables_dir, "delivery_receipts"),
+        read_table(spark, tables_dir, "replenishment_orders"),
+    )
+
+
+def remark_email_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.remark_emails(read_table(spark, tables_dir, "delivery_receipts"))
+
+
+def basket_parse_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.parse_outcomes(read_table(spark, tables_dir, "pos_transactions"))
+
+
+def data_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, invalid and success rate per feed and date category, in one table."""
+    from larder.operators.quality import scorecard
+
+    return scorecard({
+        "sales": sales_feed_metrics(spark, tables_dir),
+        "deliveries": deliveries_feed_metrics(spark, tables_dir),
+        "orders": orders_feed_metrics(spark, tables_dir),
+    })

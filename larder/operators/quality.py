@@ -134,3 +134,18 @@ def metrics_from_counts(counts: DataFrame, category: str, generated_at: Column |
 def unknown_if_empty(c: Column) -> Column:
     """Map an empty or NULL category to 'UNKNOWN'."""
     return F.when(c.isNull() | (c == F.lit("")), F.lit("UNKNOWN")).otherwise(c)
+
+
+def scorecard(metrics_by_feed: dict[str, DataFrame], target: float = 95.0) -> DataFrame:
+    """Feed metrics of several feeds in one table, flagging rates below ``target``."""
+    parts = []
+    for feed, df in metrics_by_feed.items():
+        category = df.columns[0]
+        parts.append(df.select(
+            F.lit(feed).alias("feed"), F.col(category).alias("date_category"), "ValidRecords", "InvalidRecords",
+            "TotalRecords", "SuccessRate", (F.col("SuccessRate") < F.lit(target)).alias("below_target"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

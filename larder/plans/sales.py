@@ -212,3 +212,27 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
 
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, EXPECTATIONS)
+
+
+def parse_outcomes(raw: DataFrame) -> DataFrame:
+    """Parse outcome of every till row's basket: 'null', 'unparsable', 'empty' or 'ok'.
+
+    ``line_count`` is the number of lines the row gives and ``bad_field_lines``
+    those with a NULL product, quantity or price.
+    """
+    basket = parse_basket("ProductDetailsJson")
+    df = raw.select("TransactionID", F.col("source_file").alias("SourceFileName"), "ProductDetailsJson",
+                    basket.alias("_b"))
+    outcome = (
+        F.when(F.col("ProductDetailsJson").isNull(), F.lit("null"))
+        .when(F.col("_b").isNull(), F.lit("unparsable"))
+        .when(F.size("_b") == 0, F.lit("empty"))
+        .otherwise(F.lit("ok"))
+    )
+    bad = F.size(F.filter("_b", lambda x: x.isNull() | x["ProductID"].isNull() | x["Quantity"].isNull()
+                          | x["UnitPrice"].isNull()))
+    return df.select(
+        "TransactionID", "SourceFileName", outcome.alias("outcome"),
+        F.coalesce(F.size("_b"), F.lit(0)).cast("int").alias("line_count"),
+        F.coalesce(F.when(F.col("_b").isNotNull(), bad), F.lit(0)).cast("int").alias("bad_field_lines"),
+    )
