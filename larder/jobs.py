@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, deliveries, inventory, master, orders, profit, sales
+from larder.plans import analytics, deliveries, intake, inventory, master, orders, profit, sales
 from larder.sources.tables import read_table
 
 
@@ -394,3 +394,25 @@ def data_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "deliveries": deliveries_feed_metrics(spark, tables_dir),
         "orders": orders_feed_metrics(spark, tables_dir),
     })
+
+
+# ---------------------------------------------------------------- spreadsheet intake
+
+def stage_product_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged product change rows from uploaded product spreadsheets."""
+    return intake.stage(read_table(spark, tables_dir, "workbook_cells"), intake.PRODUCT)
+
+
+def stage_price_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged selling-price change rows from uploaded price spreadsheets."""
+    return intake.stage(read_table(spark, tables_dir, "workbook_cells"), intake.PRICE)
+
+
+def stage_cost_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged supplier-cost change rows from uploaded cost spreadsheets."""
+    return intake.stage(read_table(spark, tables_dir, "workbook_cells"), intake.COST)
+
+
+def workbook_header_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw spreadsheet header with its cleaned name and sheet count."""
+    return intake.header_report(read_table(spark, tables_dir, "workbook_cells"))

@@ -49,7 +49,7 @@ def scd2_history(
         *payload,
         *[c for c in tie_breakers if c not in keys and c not in payload and c != sequence_by],
         is_delete.alias("_is_delete"),
-        F.xxhash64(*[F.col(p) for p in payload]).alias("_payload_hash"),
+        F.xxhash64(is_delete, *[F.col(p) for p in payload]).alias("_payload_hash"),
     )
     order = [F.col(sequence_by)] + [F.col(c) for c in tie_breakers] + [F.col("_payload_hash")]
     w = Window.partitionBy(*keys).orderBy(*order)
