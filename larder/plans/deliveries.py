@@ -32,13 +32,15 @@ REQUIRED = ["ReceiptID", "ShipmentDate", "StoreID", "ProductID", "QuantityShippe
 GOLD_KEYS = ["ShipmentDate", "StoreID", "ProductID", "ProductName", "CategoryID", "UnitCost"]
 PRICE_TOLERANCE = 0.01
 
-EXPECTATIONS = {
-    "valid_receipt_id": F.col("ReceiptID").isNotNull(),
-    "valid_product": F.col("ProductID").isNotNull(),
-    "valid_store": F.col("StoreID").isNotNull(),
-    "valid_quantity": F.col("QuantityShipped") > 0,
-    "valid_cost": F.col("UnitCost") >= 0,
-}
+def expectations() -> dict[str, Column]:
+    """Named silver expectations; they report and never drop rows."""
+    return {
+        "valid_receipt_id": F.col("ReceiptID").isNotNull(),
+        "valid_product": F.col("ProductID").isNotNull(),
+        "valid_store": F.col("StoreID").isNotNull(),
+        "valid_quantity": F.col("QuantityShipped") > 0,
+        "valid_cost": F.col("UnitCost") >= 0,
+    }
 
 
 def bronze(raw: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
 
 
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
-    return quality.expectation_counts(silver_df, EXPECTATIONS)
+    return quality.expectation_counts(silver_df, expectations())
 
 
 def price_diagnosis(bronze_df: DataFrame, costs: DataFrame) -> DataFrame:

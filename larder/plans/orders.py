@@ -35,17 +35,19 @@ GOLD_COLUMNS = [
     "UnitOfMeasure", "RecommendedQuantity", "UnitCost", "TotalCost", "Priority", "LoadTimestamp", "ProcessingDate",
 ]
 
-EXPECTATIONS = {
-    "valid_order_id": F.col("OrderID").isNotNull(),
-    "valid_store": F.col("StoreID").isNotNull(),
-    "valid_product": F.col("ProductID").isNotNull(),
-    "valid_supplier": F.col("SupplierID").isNotNull(),
-    "valid_expected_delivery": F.col("ExpectedDeliveryDate").isNotNull(),
-    "valid_generated_datetime": F.col("GeneratedDateTime").isNotNull(),
-    "valid_quantity": F.col("RecommendedQuantity") > 0,
-    "valid_unit_cost": F.col("UnitCost") > 0,
-    "valid_forecast_confidence": F.col("ForecastConfidence").between(0, 1),
-}
+def expectations() -> dict[str, Column]:
+    """Named silver expectations; they report and never drop rows."""
+    return {
+        "valid_order_id": F.col("OrderID").isNotNull(),
+        "valid_store": F.col("StoreID").isNotNull(),
+        "valid_product": F.col("ProductID").isNotNull(),
+        "valid_supplier": F.col("SupplierID").isNotNull(),
+        "valid_expected_delivery": F.col("ExpectedDeliveryDate").isNotNull(),
+        "valid_generated_datetime": F.col("GeneratedDateTime").isNotNull(),
+        "valid_quantity": F.col("RecommendedQuantity") > 0,
+        "valid_unit_cost": F.col("UnitCost") > 0,
+        "valid_forecast_confidence": F.col("ForecastConfidence").between(0, 1),
+    }
 
 
 def bronze(raw: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
 
 
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
-    return quality.expectation_counts(silver_df, EXPECTATIONS)
+    return quality.expectation_counts(silver_df, expectations())
 
 
 def threshold_check(lines_df: DataFrame, limits: DataFrame) -> DataFrame:

@@ -37,12 +37,13 @@ QUARANTINE_COLUMNS = [
 ]
 GOLD_KEYS = ["TransactionDate", "StoreID", "ProductID", "ProductName", "CategoryID", "UnitPrice"]
 
-# Named silver expectations; they report and never drop rows.
-EXPECTATIONS = {
-    "valid_product": F.col("ProductID").isNotNull(),
-    "valid_quantity": F.col("Quantity") > 0,
-    "valid_price": F.col("UnitPrice") > 0,
-}
+def expectations() -> dict[str, Column]:
+    """Named silver expectations; they report and never drop rows."""
+    return {
+        "valid_product": F.col("ProductID").isNotNull(),
+        "valid_quantity": F.col("Quantity") > 0,
+        "valid_price": F.col("UnitPrice") > 0,
+    }
 
 
 def bronze(raw: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
 
 
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
-    return quality.expectation_counts(silver_df, EXPECTATIONS)
+    return quality.expectation_counts(silver_df, expectations())
 
 
 def parse_outcomes(raw: DataFrame) -> DataFrame:
