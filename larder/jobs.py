@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, deliveries, intake, inventory, master, orders, profit, sales
+from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales
 from larder.sources.tables import read_table
 
 
@@ -416,3 +416,51 @@ def stage_cost_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_header_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw spreadsheet header with its cleaned name and sheet count."""
     return intake.header_report(read_table(spark, tables_dir, "workbook_cells"))
+
+
+# ---------------------------------------------------------------- market baskets
+
+def frequent_item_pairs(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
+    """Product pairs bought together in enough baskets, with support, confidence and lift."""
+    return baskets.item_pairs(sales_silver_of(spark, tables_dir), min_support)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
+    """All product sets of up to three items bought together in enough baskets."""
+    return baskets.itemsets(sales_silver_of(spark, tables_dir), min_support, 3)
+
+
+def copurchase_product_groups(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
+    """Connected clusters of the frequent co-purchase graph."""
+    return baskets.copurchase_groups(spark, sales_silver_of(spark, tables_dir), min_support)
+
+
+# ---------------------------------------------------------------- planning and layout
+
+def demand_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2025-03-18") -> DataFrame:
+    """Daily unit demand per product and store for the two weeks from ``cutoff``."""
+    return planning.forecast_demand(sales_silver_of(spark, tables_dir), dt.date.fromisoformat(cutoff))
+
+
+def recommended_order_quantities(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-17") -> DataFrame:
+    """Proposed supplier order lines from stock positions, forecasts and safety limits."""
+    return planning.recommend_orders(
+        sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir), limits_of(spark, tables_dir),
+        dt.date.fromisoformat(as_of),
+    )
+
+
+def stockout_risk_model(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-17") -> DataFrame:
+    """Risk per product and store of running out before the next delivery."""
+    return planning.stockout_risk(
+        sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir),
+        orders.lines(orders_bronze_of(spark, tables_dir)), dt.date.fromisoformat(as_of),
+    )
+
+
+def clustered_feed_layout(spark: SparkSession, tables_dir: str, files: int = 16) -> DataFrame:
+    """Key ranges of the files a clustered rewrite of the three feeds' silver tables produces."""
+    sales_part = layout.layout_report("sales", sales_silver_of(spark, tables_dir), files)
+    deliveries_part = layout.layout_report("deliveries", deliveries_silver_of(spark, tables_dir), files)
+    orders_part = layout.layout_report("orders", orders_silver_of(spark, tables_dir), files)
+    return sales_part.unionByName(deliveries_part).unionByName(orders_part)
