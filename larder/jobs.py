@@ -464,3 +464,33 @@ def clustered_feed_layout(spark: SparkSession, tables_dir: str, files: int = 16)
     deliveries_part = layout.layout_report("deliveries", deliveries_silver_of(spark, tables_dir), files)
     orders_part = layout.layout_report("orders", orders_silver_of(spark, tables_dir), files)
     return sales_part.unionByName(deliveries_part).unionByName(orders_part)
+
+
+# ---------------------------------------------------------------- further datasets
+
+def orders_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders bronze: every landed order, nested structure kept, with audit columns."""
+    return orders_bronze_of(spark, tables_dir)
+
+
+def product_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged product changes with a boolean delete flag."""
+    return master.product_updates(_staged_products(spark, tables_dir))
+
+
+def price_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged selling-price changes with a boolean delete flag."""
+    return master.price_updates(read_table(spark, tables_dir, "shelf_price_changes"))
+
+
+def cost_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged supplier-cost changes with a boolean delete flag."""
+    return master.cost_updates(read_table(spark, tables_dir, "supplier_cost_changes"))
+
+
+def supplier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill rate, punctuality and price accuracy per supplier."""
+    return analytics.supplier_delivery_performance(
+        orders_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir),
+        delivery_price_diagnosis(spark, tables_dir),
+    )

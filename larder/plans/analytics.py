@@ -188,8 +188,8 @@ def forecast_vs_actual(order_silver: DataFrame, sales_silver: DataFrame, horizon
     )
 
 
-def order_delivery_match(order_silver: DataFrame, deliveries_silver: DataFrame, grace_days: int = 7) -> DataFrame:
-    """Fill rate and lateness of each validated order line.
+def _matched_lines(order_silver: DataFrame, deliveries_silver: DataFrame, grace_days: int) -> DataFrame:
+    """Order lines with the quantity delivered against them and the first matching shipment day.
 
     A delivery of the same product, store and supplier shipped from the order
     date up to ``grace_days`` after the expected date fulfils the line.
@@ -218,15 +218,43 @@ def order_delivery_match(order_silver: DataFrame, deliveries_silver: DataFrame,
         F.coalesce(F.sum("d.qty"), F.lit(0.0)).alias("delivered"), F.min("d.shipped").alias("first_delivery")
     )
     lines = order_silver.join(matched, key_cols, "left")
+    delivered = F.coalesce(F.col("delivered"), F.lit(0.0))
     return lines.select(
-        "OrderID", "ProductID", "StoreID", "RecommendedQuantity",
-        F.coalesce(F.col("delivered"), F.lit(0.0)).alias("delivered"),
-        (F.coalesce(F.col("delivered"), F.lit(0.0)) / F.col("RecommendedQuantity")).alias("fill_rate"),
-        "first_delivery",
+        "OrderID", "ProductID", "StoreID", "SupplierID", "RecommendedQuantity", delivered.alias("delivered"),
+        (delivered / F.col("RecommendedQuantity")).alias("fill_rate"), "first_delivery",
         F.datediff("first_delivery", "ExpectedDeliveryDate").cast("int").alias("days_late"),
     )
 
 
+def order_delivery_match(order_silver: DataFrame, deliveries_silver: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Fill rate and lateness of each validated order line."""
+    return _matched_lines(order_silver, deliveries_silver, grace_days).drop("SupplierID")
+
+
+def supplier_delivery_performance(order_silver: DataFrame, deliveries_silver: DataFrame,
+                                  price_diagnosis: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per supplier: how fully and how punctually its order lines were delivered, and its price accuracy.
+
+    ``fill_rate`` caps each line at 1 before averaging; ``on_time_share`` is
+    the share of matched lines first delivered by the expected date;
+    ``price_match_share`` is the share of its sound deliveries at the
+    current supplier price.
+    """
+    lines = _matched_lines(order_silver, deliveries_silver, grace_days)
+    fulfil = lines.groupBy("SupplierID").agg(
+        F.count(F.lit(1)).cast("long").alias("order_lines"),
+        F.count("first_delivery").cast("long").alias("matched_lines"),
+        F.avg(F.least(F.col("fill_rate"), F.lit(1.0))).alias("fill_rate"),
+        (F.count_if(F.col("days_late") <= 0) / F.count("first_delivery")).alias("on_time_share"),
+        F.avg("days_late").alias("mean_days_late"),
+    )
+    prices = price_diagnosis.groupBy("SupplierID").agg(
+        F.count(F.lit(1)).cast("long").alias("sound_deliveries"),
+        (F.count_if(F.col("status") == "MATCH") / F.count(F.lit(1))).alias("price_match_share"),
+    )
+    return fulfil.join(prices, "SupplierID", "full").where(F.col("SupplierID").isNotNull())
+
+
 def sales_price_vs_list(sales_silver: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each sold line's till price against the shelf price in force at the moment of sale."""
     lines = sales_silver.select(

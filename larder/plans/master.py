@@ -23,7 +23,17 @@ COST_PAYLOAD = ["SupplierID", "SupplierPrice"]
 
 def product_updates(staged: DataFrame) -> DataFrame:
     """Staged product rows with ``DeleteFlag`` as a boolean (only 'true', any case, deletes)."""
-    return staged.withColumn("is_delete", delete_flag("DeleteFlag", "true"))
+    return staged.withColumn("DeleteFlag", delete_flag("DeleteFlag", "true"))
+
+
+def price_updates(staged: DataFrame) -> DataFrame:
+    """Staged price rows with ``DeleteFlag`` derived from ``IsActive`` ('false' in any case retires)."""
+    return staged.withColumn("DeleteFlag", delete_flag("IsActive", "false"))
+
+
+def cost_updates(staged: DataFrame) -> DataFrame:
+    """Staged cost rows with ``DeleteFlag`` derived from ``IsActive`` ('false' in any case retires)."""
+    return staged.withColumn("DeleteFlag", delete_flag("IsActive", "false"))
 
 
 def product_history(staged: DataFrame) -> DataFrame:
