@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread
 
 
 # ---------------------------------------------------------------- inputs
@@ -41,7 +41,7 @@ def price_history_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.bronze(read_table(spark, tables_dir, "pos_transactions"))
+    return sales.bronze(spread(read_table(spark, tables_dir, "pos_transactions")))
 
 
 def sales_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def current_costs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.bronze(read_table(spark, tables_dir, "delivery_receipts"))
+    return deliveries.bronze(spread(read_table(spark, tables_dir, "delivery_receipts")))
 
 
 def deliveries_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def limits_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.bronze(read_table(spark, tables_dir, "replenishment_orders"))
+    return orders.bronze(spread(read_table(spark, tables_dir, "replenishment_orders")))
 
 
 def _order_inputs(spark: SparkSession, tables_dir: str) -> tuple:

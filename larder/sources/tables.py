@@ -11,6 +11,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group scans as a single
+    task, which then does all per-row work (JSON parsing, exploding) alone.
+    Such an input is redistributed round-robin; an input that already scans
+    as enough partitions - any large table - is returned unchanged, with no
+    shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Append to a table partitioned by ``by`` (usually a business date)."""
     df.write.mode("append").partitionBy(*by).parquet(path)
