@@ -171,7 +171,7 @@ def sales_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales feed health per date category."""
-    return sales.feed_metrics(sales_silver_of(spark, tables_dir), sales_quarantine_of(spark, tables_dir))
+    return sales.feed_metrics_one_pass(sales_bronze_of(spark, tables_dir), catalog_of(spark, tables_dir))
 
 
 def sales_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +206,9 @@ def deliveries_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def deliveries_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.feed_metrics(deliveries_silver_of(spark, tables_dir), deliveries_quarantine_of(spark, tables_dir))
+    return deliveries.feed_metrics_one_pass(
+        deliveries_bronze_of(spark, tables_dir), catalog_of(spark, tables_dir), current_costs_of(spark, tables_dir)
+    )
 
 
 def deliveries_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +254,7 @@ def orders_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.feed_metrics(orders_silver_of(spark, tables_dir), orders_quarantine_of(spark, tables_dir))
+    return orders.feed_metrics_one_pass(*_order_inputs(spark, tables_dir))
 
 
 def orders_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

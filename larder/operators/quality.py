@@ -43,6 +43,18 @@ def tag_violations(df: DataFrame, rules: list[Column]) -> DataFrame:
     )
 
 
+def fired_count(rules: list[Column]) -> Column:
+    """How many of ``rules`` fire on a row."""
+    return F.size(F.filter(F.array(*rules), lambda r: r.isNotNull()))
+
+
+def metrics_from_indicators(counted: DataFrame, category: str, generated_at: Column | None = None) -> DataFrame:
+    """Feed metrics from rows of (category, ``_v`` valid count, ``_i`` invalid count)."""
+    grouped = counted.groupBy(category).agg(F.sum("_v").alias("ValidRecords"), F.sum("_i").alias("InvalidRecords"))
+    return metrics_from_counts(grouped.where((F.col("ValidRecords") + F.col("InvalidRecords")) > 0), category,
+                               generated_at)
+
+
 def expectation_counts(df: DataFrame, expectations: dict[str, Column]) -> DataFrame:
     """Pass and fail counts of named predicates; a NULL result is a failure.
 

@@ -329,7 +329,7 @@ def late_files(raw_sales: DataFrame, raw_deliveries: DataFrame, raw_orders: Data
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     lag = F.datediff(F.col("folder_date"), F.col("bdate"))
     return rows.groupBy("feed", "source_file").agg(
-        F.first("folder_date").alias("folder_date"),
+        F.max("folder_date").alias("folder_date"),
         F.max("file_arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count("bdate").cast("long").alias("dated_rows"),

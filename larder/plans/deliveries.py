@@ -82,22 +82,23 @@ def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataF
     The master's product name and unit replace the file's.
     """
     checked = _checked(bronze_df, products, costs)
-    accepted = (
+    return checked.where(_accepted()).select(
+        "ReceiptID", "ShipmentDate", "StoreID", "SupplierID", "ProductID",
+        *[F.col(f"pm_{c}").alias(c) for c in ("ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure")],
+        "QuantityShipped", "UnitCost", "TotalCost", "ExpiryDate", *AUDIT,
+    )
+
+
+def _accepted() -> Column:
+    return (
         sound()
         & F.col("pm_known")
         & _supplier_matches()
         & within_tolerance(F.col("UnitCost"), F.col("sc_SupplierPrice"), PRICE_TOLERANCE)
     )
-    return checked.where(accepted).select(
-        "ReceiptID", "ShipmentDate", "StoreID", "SupplierID", "ProductID",
-        *[F.col(f"pm_{c}").alias(c) for c in ("ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure")],
-        "QuantityShipped", "UnitCost", "TotalCost", "ExpiryDate", *AUDIT,
-    )
 
 
-def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
-    """One row per broken rule: MISSING_COLUMNS, PRODUCT_NOT_FOUND, QUALITY_VIOLATION, SUPPLIER_PRICE_MISMATCH."""
-    checked = _checked(bronze_df, products, costs)
+def _rules() -> list[Column]:
     missing = join_reasons(*[reason_if(F.col(c).isNull(), f"{c} null") for c in REQUIRED])
     bad_values = join_reasons(
         reason_if(F.col("QuantityShipped") <= 0, "QuantityShipped <=0"),
@@ -109,7 +110,7 @@ def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> D
         F.lit(", Got "),
         double_text(F.col("UnitCost")),
     )
-    rules = [
+    return [
         quality.rule(missing.isNotNull(), "MISSING_COLUMNS", missing),
         quality.rule(sound() & ~F.col("pm_known"), "PRODUCT_NOT_FOUND", "Product not found"),
         quality.rule(F.col("ProductID").isNotNull() & bad_values.isNotNull(), "QUALITY_VIOLATION", bad_values),
@@ -120,17 +121,19 @@ def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> D
             mismatch_reason,
         ),
     ]
-    tagged = quality.tag_violations(checked, rules)
+
+
+def _shipment_category() -> Column:
+    return date_category(F.col("ShipmentDate"), folder_date_text("SourceFileName", FEED), ("", "-"))
+
+
+def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """One row per broken rule: MISSING_COLUMNS, PRODUCT_NOT_FOUND, QUALITY_VIOLATION, SUPPLIER_PRICE_MISMATCH."""
+    tagged = quality.tag_violations(_checked(bronze_df, products, costs), _rules())
     return tagged.select(
-        *RAW_COLUMNS, "Reason", "InvalidationType",
-        date_category(F.col("ShipmentDate"), folder_date_text("SourceFileName", FEED), ("", "-")).alias(
-            "ShipmentDateCategory"
-        ),
-        *AUDIT,
-    ).select(
         "ReceiptID", "ShipmentDate", "StoreID", "SupplierID", "ProductID", "ProductName", "QuantityShipped",
         "UnitOfMeasure", "UnitCost", "TotalCost", "ExpiryDate", "Remarks", "Reason", "InvalidationType",
-        "ShipmentDateCategory", *AUDIT,
+        _shipment_category().alias("ShipmentDateCategory"), *AUDIT,
     )
 
 
@@ -166,6 +169,26 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
     )
 
 
+def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, costs: DataFrame,
+                          generated_at: Column | None = None) -> DataFrame:
+    """The same figures as :func:`feed_metrics` from one scan of the delivery rows.
+
+    A row counts 1 valid under its shipment date text (folder date when
+    NULL) when silver accepts it, and 1 invalid per fired rule under its
+    quarantine category (folder date also for '' and '-').
+    """
+    checked = _checked(bronze_df, products, costs)
+    folder = folder_date_text("SourceFileName", FEED)
+    entries = F.array(
+        F.struct(quality.unknown_if_empty(F.coalesce(F.col("ShipmentDate"), folder)).alias("ShipmentDateCategory"),
+                 F.when(_accepted(), 1).otherwise(0).alias("_v"), F.lit(0).alias("_i")),
+        F.struct(quality.unknown_if_empty(_shipment_category()).alias("ShipmentDateCategory"), F.lit(0).alias("_v"),
+                 quality.fired_count(_rules()).alias("_i")),
+    )
+    counts = checked.select(F.inline(entries))
+    return quality.metrics_from_indicators(counts, "ShipmentDateCategory", generated_at)
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

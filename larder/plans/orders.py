@@ -144,13 +144,8 @@ def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits:
 
     Costs are rounded half-up to 2 places after the checks.
     """
-    f = _flags()
     checked = _checked(bronze_df, products, costs, limits)
-    accepted = (
-        f["timely"] & (F.col("UnitCost") > 0) & F.col("pm_known") & f["in_tolerance"]
-        & F.coalesce(f["under_cap"], F.lit(False))
-    )
-    return checked.where(accepted).select(
+    return checked.where(_accepted()).select(
         "OrderID", "GeneratedDateTime", "StoreID", "OrderDate", "ExpectedDeliveryDate", "ProductID",
         F.coalesce(F.col("pm_ProductName"), F.col("ProductName")).alias("ProductName"),
         *[F.col(f"pm_{c}").alias(c) for c in ("CategoryID", "DepartmentID", "Description", "UnitOfMeasure")],
@@ -161,13 +156,19 @@ def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits:
     )
 
 
-def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
-    """One row per broken rule, from MISSING_ITEMS on the order to EXCEEDS_THRESHOLD on a line."""
+def _accepted() -> Column:
+    f = _flags()
+    return (
+        f["timely"] & (F.col("UnitCost") > 0) & F.col("pm_known") & f["in_tolerance"]
+        & F.coalesce(f["under_cap"], F.lit(False))
+    )
+
+
+def _rules() -> list[Column]:
     f = _flags()
-    checked = _checked(bronze_df, products, costs, limits)
     known = f["timely"] & F.col("pm_known")
-    rules = [
-        quality.rule(~F.col("is_line_row") & ~F.col("has_items"), "MISSING_ITEMS", "LineItems array null/empty"),
+    return [
+        quality.rule(~f["is_line"] & ~F.col("has_items"), "MISSING_ITEMS", "LineItems array null/empty"),
         quality.rule(f["is_line"] & ~f["complete"], "MISSING_COLUMNS", "Missing required fields", "line"),
         quality.rule(f["complete"] & (F.col("RecommendedQuantity") <= 0), "INVALID_QUANTITY",
                      "RecommendedQuantity <= 0", "line"),
@@ -183,17 +184,21 @@ def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limi
                      & (F.col("RecommendedQuantity") > f["limit"] * THRESHOLD_FACTOR),
                      "EXCEEDS_THRESHOLD", "RecommendedQuantity exceeds 3x safety threshold", "line"),
     ]
-    tagged = quality.tag_violations(checked.withColumn("is_line_row", f["is_line"]), rules)
+
+
+def _order_category() -> Column:
+    return F.coalesce(F.date_format("OrderDate", "yyyy-MM-dd"), folder_date_text("SourceFileName", FEED))
+
+
+def quarantine(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per broken rule, from MISSING_ITEMS on the order to EXCEEDS_THRESHOLD on a line."""
+    tagged = quality.tag_violations(_checked(bronze_df, products, costs, limits), _rules())
     line = F.col("_rule_level") == "line"
     return tagged.select(
         "OrderID", "OrderDate", "GeneratedDateTime",
         *[F.when(line, F.col(c)).alias(c) for c in
           ("StoreID", "ProductID", "SupplierID", "RecommendedQuantity", "UnitCost", "ExpectedDeliveryDate")],
-        "Reason", "InvalidationType",
-        F.coalesce(F.date_format("OrderDate", "yyyy-MM-dd"), folder_date_text("SourceFileName", FEED)).alias(
-            "OrderDateCategory"
-        ),
-        *AUDIT,
+        "Reason", "InvalidationType", _order_category().alias("OrderDateCategory"), *AUDIT,
     )
 
 
@@ -218,6 +223,20 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
     )
 
 
+def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame,
+                          generated_at: Column | None = None) -> DataFrame:
+    """The same figures as :func:`feed_metrics` from one scan of the orders."""
+    checked = _checked(bronze_df, products, costs, limits)
+    entries = F.array(
+        F.struct(F.coalesce(F.date_format("OrderDate", "yyyy-MM-dd"), F.lit("UNKNOWN")).alias("OrderDateCategory"),
+                 F.when(_accepted(), 1).otherwise(0).alias("_v"), F.lit(0).alias("_i")),
+        F.struct(_order_category().alias("OrderDateCategory"), F.lit(0).alias("_v"),
+                 quality.fired_count(_rules()).alias("_i")),
+    )
+    counts = checked.select(F.inline(entries))
+    return quality.metrics_from_indicators(counts, "OrderDateCategory", generated_at)
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

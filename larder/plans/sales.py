@@ -147,7 +147,7 @@ def quarantine(bronze_df: DataFrame, products: DataFrame) -> DataFrame:
     return quarantine_from_checked(_checked(bronze_df, products))
 
 
-def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+def _rules() -> list[Column]:
     is_line = F.col("_pos").isNotNull()
     first_of_record = F.col("_pos").isNull() | (F.col("_pos") == 0)
     pid, qty, price = F.col("ProductID"), F.col("Quantity"), F.col("UnitPrice")
@@ -164,13 +164,16 @@ def quarantine_from_checked(checked: DataFrame) -> DataFrame:
         reason_if(F.col("StoreID").isNull(), "StoreID is null"),
         reason_if(F.col("PaymentMethod").isNull(), "PaymentMethod is null"),
     )
-    rules = [
+    return [
         quality.rule(F.col("_basket").isNull(), "JSON_PARSE_ERROR", "JSON parse failed", "row"),
         quality.rule(is_line & ~F.col("pm_known"), "PRODUCT_NOT_FOUND", "Product not found", "line"),
         quality.rule(is_line & quality_reason.isNotNull(), "QUALITY_VIOLATION", quality_reason, "quality"),
         quality.rule(first_of_record & missing_reason.isNotNull(), "MISSING_COLUMNS", missing_reason, "row"),
     ]
-    tagged = quality.tag_violations(checked, rules)
+
+
+def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+    tagged = quality.tag_violations(checked, _rules())
     row_level = F.col("_rule_level") == "row"
     return tagged.select(
         "TransactionID", "TransactionDateTime", "TransactionDate", "StoreID", "PaymentMethod",
@@ -211,6 +214,21 @@ def feed_metrics(silver_df: DataFrame, quarantine_df: DataFrame, generated_at: C
     )
 
 
+def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, generated_at: Column | None = None) -> DataFrame:
+    """The same figures as :func:`feed_metrics` from one scan of the records.
+
+    Each record line counts 1 valid when silver accepts it and 1 invalid per
+    quarantine rule it fires; both use the record's own date category.
+    """
+    checked = _checked(bronze_df, products)
+    counts = checked.select(
+        metrics_category(),
+        F.when(_accepted(checked), 1).otherwise(0).alias("_v"),
+        quality.fired_count(_rules()).alias("_i"),
+    )
+    return quality.metrics_from_indicators(counts, "TransactionDateCategory", generated_at)
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

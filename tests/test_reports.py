@@ -113,3 +113,20 @@ def test_running_position_is_cumulative(spark, tables):
     w = Window.partitionBy("ProductID", "StoreID").orderBy("day")
     check = pos.withColumn("expected", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert check.where(F.abs(F.col("expected") - F.col("position")) > 1e-6).count() == 0
+
+
+@pytest.mark.parametrize("feed", ["sales", "deliveries", "orders"])
+def test_one_pass_metrics_equal_silver_and_quarantine_counts(spark, tables, feed, data_root):
+    from larder.plans import deliveries, orders, sales
+
+    for folder in (tables, os.path.join(data_root, "odd")):
+        if feed == "sales":
+            two = sales.feed_metrics(jobs.sales_silver_of(spark, folder), jobs.sales_quarantine_of(spark, folder))
+        elif feed == "deliveries":
+            two = deliveries.feed_metrics(jobs.deliveries_silver_of(spark, folder),
+                                          jobs.deliveries_quarantine_of(spark, folder))
+        else:
+            two = orders.feed_metrics(jobs.orders_silver_of(spark, folder), jobs.orders_quarantine_of(spark, folder))
+        one = getattr(jobs, f"{feed}_feed_metrics")(spark, folder)
+        cols = [c for c in two.columns if c != "MetricsGeneratedAt"]
+        assert sorted(map(tuple, one.select(*cols).collect())) == sorted(map(tuple, two.select(*cols).collect()))
