@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.frames import union_strict
+
 
 def rule(condition: Column, invalidation_type: str, reason: Column | str, level: str = "row") -> Column:
     """One quarantine rule as a struct that is NULL when the rule does not fire.
@@ -76,6 +78,11 @@ def expectation_counts(df: DataFrame, expectations: dict[str, Column]) -> DataFr
     )
 
 
+def affected_files(column: str = "SourceFileName") -> Column:
+    """Number of distinct source files behind a group of rejects."""
+    return F.count_distinct(column)
+
+
 def invalid_summary(quarantine: DataFrame, category: str, first_seen: bool = True) -> DataFrame:
     """Reject counts per (date category, type, reason).
 
@@ -89,7 +96,7 @@ def invalid_summary(quarantine: DataFrame, category: str, first_seen: bool = Tru
         aggs.append(F.min("LoadTimestamp").alias("FirstSeen"))
     aggs += [
         F.max("LoadTimestamp").alias("LastSeen"),
-        F.count_distinct("SourceFileName").alias("AffectedFiles"),
+        affected_files().alias("AffectedFiles"),
     ]
     return quarantine.groupBy(category, "InvalidationType", "Reason").agg(*aggs).select(
         category,
@@ -120,8 +127,9 @@ def feed_metrics(valid_categories: DataFrame, invalid_categories: DataFrame, cat
     (quarantine) row.  They are unioned as 0/1 indicators and summed, so the
     aggregation combines map-side.
     """
-    counted = valid_categories.select(category, F.lit(1).alias("_v"), F.lit(0).alias("_i")).unionByName(
-        invalid_categories.select(category, F.lit(0).alias("_v"), F.lit(1).alias("_i"))
+    counted = union_strict(
+        valid_categories.select(category, F.lit(1).alias("_v"), F.lit(0).alias("_i")),
+        invalid_categories.select(category, F.lit(0).alias("_v"), F.lit(1).alias("_i")),
     )
     return metrics_from_counts(
         counted.groupBy(category).agg(F.sum("_v").alias("ValidRecords"), F.sum("_i").alias("InvalidRecords")),
@@ -157,7 +165,4 @@ def scorecard(metrics_by_feed: dict[str, DataFrame], target: float = 95.0) -> Da
             F.lit(feed).alias("feed"), F.col(category).alias("date_category"), "ValidRecords", "InvalidRecords",
             "TotalRecords", "SuccessRate", (F.col("SuccessRate") < F.lit(target)).alias("below_target"),
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_strict(*parts)
