@@ -43,3 +43,24 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     """One row per key: the first row in ``order`` (put the winning direction in the columns)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` tuple (NULL lowest).
+
+    A ``max_by`` aggregate, so rows are combined map-side and a key with many
+    rows (or many copies of one row) never lands whole in one task.  Rows
+    tied on the whole ``order`` tuple must be interchangeable.
+    """
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def keep_least(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` tuple (NULL lowest), as a ``min_by`` aggregate."""
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)

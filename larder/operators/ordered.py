@@ -1,0 +1,87 @@
+"""Previous and next rows within a key, without gathering a key into one task.
+
+``with_neighbours`` range-partitions rows on (key, order), so the rows of a
+hot key are spread over several consecutive partitions.  Within each
+partition, ``lag``/``lead`` give the neighbouring rows; the first and last
+row of every partition then take their missing neighbour from the adjacent
+non-empty partition through a boundary table of at most two rows per
+partition, which is broadcast back.  A neighbour counts only when it has the
+same key.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _same_keys(keys: list[str], prefix: str) -> Column:
+    return reduce(lambda a, k: a & F.col(k).eqNullSafe(F.col(f"{prefix}{k}")), keys, F.lit(True))
+
+
+def range_parts(df: DataFrame, keys: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Range-partition on (keys, order) and record each row's partition in ``_part``."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
+
+
+def with_neighbours(df: DataFrame, keys: list[str], order: list[Column], prev_cols: list[str],
+                    next_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``_prev_<c>`` and ``_next_<c>``: values of the adjacent rows of the same key in ``order``.
+
+    ``order`` must be a strict order within a key; ``keys + order`` become
+    the range-partitioning and sort keys.  Also adds ``_has_prev``.
+    """
+    return neighbours_in_parts(range_parts(df, keys, order, partitions), keys, order, prev_cols, next_cols).drop(
+        "_part")
+
+
+def neighbours_in_parts(ranged: DataFrame, keys: list[str], order: list[Column], prev_cols: list[str],
+                        next_cols: list[str]) -> DataFrame:
+    """:func:`with_neighbours` on rows already laid out by :func:`range_parts` (a filter of them is fine)."""
+    df = ranged
+    sort_keys = [F.col(k) for k in keys] + list(order)
+    w = Window.partitionBy("_part").orderBy(*sort_keys)
+    whole = Window.partitionBy("_part")
+    carried_prev = list(dict.fromkeys(keys + prev_cols))
+    carried_next = list(dict.fromkeys(keys + next_cols))
+    local = ranged.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carried_prev],
+        *[F.lead(c).over(w).alias(f"_ln_{c}") for c in carried_next],
+        F.row_number().over(w).alias("_pos"),
+        F.count(F.lit(1)).over(whole).alias("_size"),
+    )
+    # At most two rows per partition: its first row (for the previous partition's lead) and its last
+    # row (for the next partition's lag).
+    firsts = local.where(F.col("_pos") == 1).select(
+        "_part", F.lit(0).alias("_edge"), *[F.col(c).alias(f"_e_{c}") for c in carried_next],
+        *[F.lit(None).cast(df.schema[c].dataType).alias(f"_e_{c}") for c in carried_prev if c not in carried_next])
+    lasts = local.where(F.col("_pos") == F.col("_size")).select(
+        "_part", F.lit(1).alias("_edge"), *[F.col(c).alias(f"_e_{c}") for c in carried_next],
+        *[F.col(c).alias(f"_e_{c}") for c in carried_prev if c not in carried_next])
+    edge_cols = [f"_e_{c}" for c in dict.fromkeys(carried_next + carried_prev)]
+    edges = firsts.select("_part", "_edge", *edge_cols).unionByName(lasts.select("_part", "_edge", *edge_cols))
+    ew = Window.orderBy("_part", "_edge")
+    stitched = edges.select(
+        "_part", "_edge",
+        *[F.lag(f"_e_{c}").over(ew).alias(f"_bp_{c}") for c in carried_prev],
+        *[F.lead(f"_e_{c}").over(ew).alias(f"_bn_{c}") for c in carried_next],
+    )
+    from_prev = stitched.where(F.col("_edge") == 0).select("_part", *[f"_bp_{c}" for c in carried_prev])
+    from_next = stitched.where(F.col("_edge") == 1).select("_part", *[f"_bn_{c}" for c in carried_next])
+    joined = local.join(F.broadcast(from_prev), "_part", "left").join(F.broadcast(from_next), "_part", "left")
+    first, last = F.col("_pos") == 1, F.col("_pos") == F.col("_size")
+    prev_same = F.when(first, _same_keys(keys, "_bp_")).otherwise(_same_keys(keys, "_lp_"))
+    next_same = F.when(last, _same_keys(keys, "_bn_")).otherwise(_same_keys(keys, "_ln_"))
+    out = joined.select(
+        *df.columns,
+        *[F.when(prev_same, F.when(first, F.col(f"_bp_{c}")).otherwise(F.col(f"_lp_{c}"))).alias(f"_prev_{c}")
+          for c in prev_cols],
+        *[F.when(next_same, F.when(last, F.col(f"_bn_{c}")).otherwise(F.col(f"_ln_{c}"))).alias(f"_next_{c}")
+          for c in next_cols],
+        prev_same.alias("_has_prev"),
+    )
+    return out

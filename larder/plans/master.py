@@ -36,7 +36,7 @@ def cost_updates(staged: DataFrame) -> DataFrame:
     return staged.withColumn("DeleteFlag", delete_flag("IsActive", "false"))
 
 
-def product_history(staged: DataFrame) -> DataFrame:
+def product_history(staged: DataFrame, strategy: str = "auto") -> DataFrame:
     """Type-2 product history keyed by ``ProductID``, sequenced by ``StartDate``."""
     return scd2_history(
         staged,
@@ -45,10 +45,11 @@ def product_history(staged: DataFrame) -> DataFrame:
         is_delete=delete_flag("DeleteFlag", "true"),
         payload=PRODUCT_PAYLOAD,
         tie_breakers=INTAKE_TIE_BREAKERS,
+        strategy=strategy,
     )
 
 
-def selling_price_history(staged: DataFrame) -> DataFrame:
+def selling_price_history(staged: DataFrame, strategy: str = "auto") -> DataFrame:
     """Type-2 selling-price history per (ProductID, StoreID), sequenced by ``UpdatedOn``.
 
     ``IsActive`` = 'false' in any case retires the price; ``IsActive`` is kept
@@ -61,10 +62,12 @@ def selling_price_history(staged: DataFrame) -> DataFrame:
         is_delete=delete_flag("IsActive", "false"),
         payload=PRICE_PAYLOAD,
         tie_breakers=INTAKE_TIE_BREAKERS,
+        strategy=strategy,
     )
 
 
-def supplier_cost_history(staged: DataFrame, keys: tuple[str, ...] = ("ProductID",)) -> DataFrame:
+def supplier_cost_history(staged: DataFrame, keys: tuple[str, ...] = ("ProductID",),
+                          strategy: str = "auto") -> DataFrame:
     """Type-2 supplier-cost history, keyed by product alone by default.
 
     With the product as the only key a product has at most one current
@@ -79,6 +82,7 @@ def supplier_cost_history(staged: DataFrame, keys: tuple[str, ...] = ("ProductID
         is_delete=delete_flag("IsActive", "false"),
         payload=payload,
         tie_breakers=INTAKE_TIE_BREAKERS,
+        strategy=strategy,
     ).select("ProductID", "SupplierID", "SupplierPrice", START, END)
 
 

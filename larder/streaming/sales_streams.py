@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from larder.functions.columns import parse_strict_timestamp_utc
+from larder.operators.frames import keep_least
 from larder.plans import sales
 from larder.sources.tables import replace_table
 from larder.streaming.common import key_bucket, read_back, run_available, write_batch
@@ -66,10 +67,9 @@ def dedup_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     reads only the buckets it touches.  Rows with a NULL ID all pass.
     """
     cols = RAW_COLUMNS + ["source_file", "file_arrived_at"]
-    keyed = batch.where(F.col("TransactionID").isNotNull())
-    w = Window.partitionBy("TransactionID").orderBy(*[F.col(c).asc_nulls_first() for c in FIRST_ARRIVAL_ORDER])
-    best = (keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-            .withColumn("bucket", key_bucket(["TransactionID"], buckets)))
+    keyed = batch.where(F.col("TransactionID").isNotNull()).select(*cols)
+    best = keep_least(keyed, ["TransactionID"], FIRST_ARRIVAL_ORDER).withColumn(
+        "bucket", key_bucket(["TransactionID"], buckets))
     # At most ``buckets`` small integers reach the driver.
     touched = [r["bucket"] for r in best.select("bucket").distinct().collect()]
     schema = T.StructType(list(batch.select(*cols).schema.fields) + [T.StructField("bucket", T.IntegerType())])
@@ -99,7 +99,6 @@ def read_deduplicated(spark: SparkSession, root: str, raw_schema: T.StructType)
     cols = RAW_COLUMNS + ["source_file", "file_arrived_at"]
     schema = T.StructType([raw_schema[c] for c in cols] + [T.StructField("bucket", T.IntegerType())])
     kept = read_back(spark, f"{root}/kept", schema)
-    w = Window.partitionBy("TransactionID").orderBy(*[F.col(c).asc_nulls_first() for c in FIRST_ARRIVAL_ORDER])
-    with_id = kept.where(F.col("TransactionID").isNotNull()).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") == 1)
-    return with_id.select(*cols).unionByName(kept.where(F.col("TransactionID").isNull()).select(*cols))
+    with_id = keep_least(kept.where(F.col("TransactionID").isNotNull()).select(*cols), ["TransactionID"],
+                         FIRST_ARRIVAL_ORDER)
+    return with_id.unionByName(kept.where(F.col("TransactionID").isNull()).select(*cols))
