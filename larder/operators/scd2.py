@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.frames import keep_greatest
 from larder.operators.ordered import neighbours_in_parts, range_parts
+from larder.sources.tables import default_parallelism, scan_partitions
 
 START = "__START_AT"
 END = "__END_AT"
@@ -69,8 +70,8 @@ def scd2_history(
         F.xxhash64(is_delete, *[F.col(p) for p in payload]).alias("_payload_hash"),
     )
     if strategy == "auto":
-        big = changes.rdd.getNumPartitions() > changes.sparkSession.sparkContext.defaultParallelism
-        strategy = "range" if big else "window"
+        parts, cores = scan_partitions(changes), default_parallelism(changes.sparkSession)
+        strategy = "range" if parts is not None and cores is not None and parts > cores else "window"
     build = _by_range if strategy == "range" else _by_key_window
     versions = build(rows, keys, sequence_by, payload, tie_breakers)
     return versions.select(*keys, *payload, F.col(sequence_by).alias(START), END)

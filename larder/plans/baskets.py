@@ -138,7 +138,10 @@ def connected_groups(spark: SparkSession, edges: DataFrame, max_rounds: int = 10
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     can_checkpoint = bool(spark.conf.get("spark.checkpoint.dir", None))
     if can_checkpoint:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        try:
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        except Exception:  # sessions without a SparkContext manage the checkpoint folder themselves
+            pass
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")

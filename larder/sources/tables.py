@@ -20,12 +20,28 @@ def spread(df: DataFrame) -> DataFrame:
     as enough partitions - any large table - is returned unchanged, with no
     shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    parts, parallelism = scan_partitions(df), default_parallelism(df.sparkSession)
+    if parts is not None and parallelism is not None and parts < parallelism:
         return df.repartition(parallelism)
     return df
 
 
+def scan_partitions(df: DataFrame) -> int | None:
+    """Partitions the plan produces before any shuffle; None where the session gives no RDD access."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) raise various errors here
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    """Cores available to the session; None where the session has no SparkContext."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return None
+
+
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Append to a table partitioned by ``by`` (usually a business date)."""
     df.write.mode("append").partitionBy(*by).parquet(path)

@@ -63,7 +63,7 @@ def test_catalog_is_open_version(spark):
 
 
 def brute_force(rows):
-    """Plain-Python version history used as the reference in property tests."""
+    """Plain-Python version history: the expected result in property tests."""
     by_key = {}
     for r in rows:
         pid, name, day, flag, batch = r[0], r[1], r[6], r[7], r[11]
