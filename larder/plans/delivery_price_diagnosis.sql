@@ -28,7 +28,7 @@ WITH src AS (
 SELECT d.ReceiptID, d.ProductID, d.SupplierID, d.UnitCost,
        c.SupplierID AS current_supplier, c.SupplierPrice AS expected_price,
        CASE WHEN c.ProductID IS NULL THEN 'NO_CURRENT_COST'
-            WHEN d.SupplierID IS NULL OR d.SupplierID <> c.SupplierID THEN 'OTHER_SUPPLIER'
+            WHEN d.SupplierID IS NULL OR c.SupplierID IS NULL OR d.SupplierID <> c.SupplierID THEN 'OTHER_SUPPLIER'
             WHEN abs(d.UnitCost - c.SupplierPrice) > 0.01 THEN 'MISMATCH'
             ELSE 'MATCH' END AS status,
        d.source_file AS SourceFileName

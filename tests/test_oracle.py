@@ -22,9 +22,12 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are absent")
+    return path
 
 
 @pytest.fixture(scope="module")
