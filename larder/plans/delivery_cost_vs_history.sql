@@ -20,7 +20,8 @@ WITH history AS (
     ), versions AS (
         SELECT *, lead(UpdatedOn) OVER (PARTITION BY ProductID ORDER BY UpdatedOn) AS end_at FROM kept
     )
-    SELECT ProductID, SupplierID, SupplierPrice, UpdatedOn AS __START_AT, end_at AS __END_AT
+    SELECT ProductID, SupplierID, SupplierPrice, CAST(UpdatedOn AS TIMESTAMP) AS __START_AT,
+           CAST(end_at AS TIMESTAMP) AS __END_AT
     FROM versions
     WHERE NOT is_del
 ), deliveries AS (
@@ -30,7 +31,7 @@ WITH history AS (
     WHERE ReceiptID IS NOT NULL AND StoreID IS NOT NULL AND ProductID IS NOT NULL AND QuantityShipped IS NOT NULL
       AND UnitCost IS NOT NULL AND QuantityShipped > 0 AND UnitCost >= 0
 ), dated AS (
-    SELECT *, timezone('UTC', CAST(day + 1 AS TIMESTAMP)) AS day_end FROM deliveries WHERE day IS NOT NULL
+    SELECT *, CAST(day + 1 AS TIMESTAMP) AS day_end FROM deliveries WHERE day IS NOT NULL
 )
 SELECT d.ReceiptID, d.ProductID, d.SupplierID, d.day AS ShipmentDate, d.UnitCost,
        t.SupplierID AS supplier_then, t.SupplierPrice AS price_then, n.SupplierPrice AS price_now,

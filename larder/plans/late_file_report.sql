@@ -18,7 +18,7 @@ WITH rows AS (
 ), typed AS (
     SELECT *, try_cast(nullif(folder_text, '') AS DATE) AS folder_date FROM rows
 )
-SELECT feed, source_file, max(folder_date) AS folder_date, max(file_arrived_at) AS arrived_at,
+SELECT feed, source_file, max(folder_date) AS folder_date, CAST(max(file_arrived_at) AS TIMESTAMP) AS arrived_at,
        CAST(count(*) AS BIGINT) AS rows, CAST(count(bdate) AS BIGINT) AS dated_rows,
        CAST(count(*) FILTER (WHERE bdate < folder_date) AS BIGINT) AS late_rows,
        CAST(max(folder_date - bdate) AS INTEGER) AS max_lag_days,

@@ -20,7 +20,8 @@ WITH history AS (
     ), versions AS (
         SELECT *, lead(UpdatedOn) OVER (PARTITION BY ProductID ORDER BY UpdatedOn) AS end_at FROM kept
     )
-    SELECT ProductID, SupplierID, SupplierPrice, UpdatedOn AS __START_AT, end_at AS __END_AT
+    SELECT ProductID, SupplierID, SupplierPrice, CAST(UpdatedOn AS TIMESTAMP) AS __START_AT,
+           CAST(end_at AS TIMESTAMP) AS __END_AT
     FROM versions
     WHERE NOT is_del
 ), ordered AS (

@@ -17,8 +17,6 @@ TABLES = ["pos_transactions", "delivery_receipts", "replenishment_orders", "prod
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6) + 0.0
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
