@@ -111,3 +111,15 @@ def test_jdbc_round_trip(spark, scratch_dir):
     write_jdbc(deltas, url, "INVENTORY_STAGING", props)
     back = read_jdbc(spark, url, "INVENTORY_STAGING", props).collect()
     assert [(r["ProductID"], r["DeltaQuantity"]) for r in back] == [("P1", -3.0), ("P1", -3.0)]
+
+
+def test_profit_write_replaces_only_its_day(spark, scratch_dir):
+    path = f"{scratch_dir}/profit"
+    s = sales_gold(spark, [("S1", "P1", 10, 1)])
+    other_day = s.withColumn("TransactionDate", F.lit(dt.date(2025, 3, 1)))
+    profit.write_profit(profit.profit_by_day(delivery_gold(spark, []), s.unionByName(other_day)), path)
+    assert spark.read.parquet(path).count() == 2
+    rerun = profit.daily_profit(delivery_gold(spark, [("S1", "P1", 5.0, 1.0)]), s, D)
+    profit.write_profit(rerun, path)
+    got = {(str(r.load_date), r.CostPrice) for r in spark.read.parquet(path).collect()}
+    assert got == {("2025-02-28", 5.0), ("2025-03-01", 0.0)}
