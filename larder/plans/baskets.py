@@ -22,6 +22,23 @@ def basket_items(silver: DataFrame) -> DataFrame:
         "TransactionID", "ProductID").distinct()
 
 
+def _reusable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
+
+    The basket items feed the basket count, the single-item counts and the
+    candidate generation; a checkpoint lets all three read them once computed
+    instead of re-running the sales validation each time.
+    """
+    spark = df.sparkSession
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return df
+    try:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    except Exception:  # sessions without a SparkContext manage the checkpoint folder themselves
+        pass
+    return df.checkpoint()
+
+
 def _threshold(items: DataFrame, min_support: float) -> tuple[int, float]:
     """Number of baskets and the minimum basket count for a frequent set (one scalar job)."""
     n = items.select(F.count_distinct("TransactionID")).first()[0]
@@ -85,7 +102,7 @@ def frequent_triples(items: DataFrame, pairs: DataFrame, min_count: float) -> Da
 
 def item_pairs(silver: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Frequent product pairs with support, confidence both ways and lift."""
-    items = basket_items(silver)
+    items = _reusable(basket_items(silver))
     n, min_count = _threshold(items, min_support)
     singles = frequent_items(items, min_count)
     pairs = frequent_pairs(items, singles, min_count)
@@ -106,7 +123,7 @@ def itemsets(silver: DataFrame, min_support: float = 0.002, max_size: int = 3) -
     """All frequent product sets of 1 to ``max_size`` (at most 3) items."""
     if not 1 <= max_size <= 3:
         raise ValueError("max_size must be 1, 2 or 3")
-    items = basket_items(silver)
+    items = _reusable(basket_items(silver))
     n, min_count = _threshold(items, min_support)
     total = F.lit(float(n))
     singles = frequent_items(items, min_count)
@@ -135,7 +152,7 @@ def connected_groups(spark: SparkSession, edges: DataFrame, max_rounds: int = 10
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().persist()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).persist()
     can_checkpoint = bool(spark.conf.get("spark.checkpoint.dir", None))
     if can_checkpoint:
         try:
@@ -146,15 +163,17 @@ def connected_groups(spark: SparkSession, edges: DataFrame, max_rounds: int = 10
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        if can_checkpoint and round_no % checkpoint_every == 0:
+            updated = updated.checkpoint()
+        updated = updated.persist()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.checkpoint() if can_checkpoint and round_no % checkpoint_every == 0 else updated
+        labels.unpersist()
+        labels = updated
         if changed == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    labels = labels.persist()
-    labels.count()
     both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"),
