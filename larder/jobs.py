@@ -202,16 +202,19 @@ def deliveries_gold_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery reject counts per date category, type and reason."""
     return deliveries.invalid_summary(deliveries_quarantine_of(spark, tables_dir))
 
 
 def deliveries_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery feed health per date category, from one pass over the delivery rows."""
     return deliveries.feed_metrics_one_pass(
         deliveries_bronze_of(spark, tables_dir), catalog_of(spark, tables_dir), current_costs_of(spark, tables_dir)
     )
 
 
 def deliveries_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass and fail counts of the delivery expectations over silver rows."""
     return deliveries.expectation_counts(deliveries_silver_of(spark, tables_dir))
 
 
@@ -238,26 +241,32 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated order lines: complete, timely, known product, supplier price and within the safety cap."""
     return orders_silver_of(spark, tables_dir)
 
 
 def orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected orders and order lines, one row per broken rule."""
     return orders_quarantine_of(spark, tables_dir)
 
 
 def orders_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting projection of validated order lines."""
     return orders.gold(orders_silver_of(spark, tables_dir))
 
 
 def orders_invalid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order reject counts, last load time and affected files per date category, type and reason."""
     return orders.invalid_summary(orders_quarantine_of(spark, tables_dir))
 
 
 def orders_feed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order feed health per date category, from one pass over the orders."""
     return orders.feed_metrics_one_pass(*_order_inputs(spark, tables_dir))
 
 
 def orders_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass and fail counts of the order expectations over silver rows."""
     return orders.expectation_counts(orders_silver_of(spark, tables_dir))
 
 
@@ -325,54 +334,67 @@ def inventory_export_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- analytics
 
 def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, lines and distinct transactions per store and sale day."""
     return analytics.store_daily_revenue(sales_silver_of(spark, tables_dir))
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of transactions by normalised payment method per store and sale day."""
     return analytics.payment_method_mix(sales_bronze_of(spark, tables_dir))
 
 
 def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest basket per store and day, resent baskets counted once."""
     return analytics.basket_size_stats(sales_silver_of(spark, tables_dir))
 
 
 def basket_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile basket value per store."""
     return analytics.basket_value_quantiles(sales_silver_of(spark, tables_dir))
 
 
 def store_daily_distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products sold per store and day (HLL sketch)."""
     return analytics.distinct_products_approx(sales_silver_of(spark, tables_dir))
 
 
 def top_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products by revenue in each store."""
     return analytics.top_products_per_store(sales_silver_of(spark, tables_dir))
 
 
 def short_shelf_life_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated deliveries arriving seven days or less before expiry."""
     return analytics.short_shelf_life(deliveries_silver_of(spark, tables_dir))
 
 
 def running_stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily deliveries minus sales per product and store with the running position."""
     return analytics.running_stock_position(sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir))
 
 
 def forecast_vs_actual_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each validated order line's forecast against units sold in the next seven days."""
     return analytics.forecast_vs_actual(orders_silver_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
 
 
 def order_delivery_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill rate and lateness of each validated order line."""
     return analytics.order_delivery_match(orders_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir))
 
 
 def sales_price_vs_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold line's till price against the shelf price in force at the time of sale."""
     return analytics.sales_price_vs_list(sales_silver_of(spark, tables_dir), price_history_of(spark, tables_dir))
 
 
 def resent_sales_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Till transactions delivered in more than one file, and what the resends add."""
     return analytics.resent_sales_baskets(read_table(spark, tables_dir, "pos_transactions"))
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file of the three feeds, how late its rows are against the folder date."""
     return analytics.late_files(
         read_table(spark, tables_dir, "pos_transactions"), read_table(spark, tables_dir, "delivery_receipts"),
         read_table(spark, tables_dir, "replenishment_orders"),
@@ -380,10 +402,12 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remark_email_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each delivery remark is a well-formed e-mail address."""
     return analytics.remark_emails(read_table(spark, tables_dir, "delivery_receipts"))
 
 
 def basket_parse_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse outcome and line counts of every till row's basket text."""
     return sales.parse_outcomes(read_table(spark, tables_dir, "pos_transactions"))
 
 
