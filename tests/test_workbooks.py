@@ -85,3 +85,34 @@ def test_read_workbook_files_feeds_intake(spark, tmp_path):
               for r in intake.stage(cells, intake.PRODUCT).collect()}
     assert staged == {"P1": ("Milk 1 L", dt.date(2025, 4, 10), "false"), "P2": (None, dt.date(2025, 4, 2), None),
                       "P3": (None, None, None)}
+
+
+def test_streaming_intake_from_workbook_files(spark, tmp_path):
+    from larder.streaming.intake import read_staging, run_intake
+
+    landing = tmp_path / "landing" / "product"
+    day1 = landing / "product_excel" / "2025-04-10"
+    os.makedirs(day1)
+    make_workbook(day1 / "a.xlsx", SHEETS, SHARED)
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "ckpt")
+
+    def run():
+        run_intake(spark, read_workbook_files(spark, str(landing), streaming=True), store, checkpoint)
+
+    run()
+    schema = intake.stage(read_workbook_files(spark, str(landing)), intake.PRODUCT).schema
+    first = read_staging(spark, store, intake.PRODUCT, schema).collect()
+    assert sorted(r.ProductID for r in first) == ["P1", "P2", "P3"]
+    run()
+    assert read_staging(spark, store, intake.PRODUCT, schema).count() == 3
+    day2 = landing / "product_excel" / "2025-04-12"
+    os.makedirs(day2)
+    make_workbook(day2 / "b.xlsx", {"Updates": {1: {"A": ("inline", "ProductID"), "B": ("inline", "StartDate")},
+                                                2: {"A": ("inline", "P9"), "B": ("inline", "2025-04-11")}}}, [])
+    os.makedirs(landing / "checkpoints")
+    make_workbook(landing / "checkpoints" / "c.xlsx", SHEETS, SHARED)
+    run()
+    staged = read_staging(spark, store, intake.PRODUCT, schema).collect()
+    assert sorted(r.ProductID for r in staged) == ["P1", "P2", "P3", "P9"]
+    assert read_staging(spark, store, intake.PRICE, intake.stage(
+        read_workbook_files(spark, str(landing)), intake.PRICE).schema).count() == 0
