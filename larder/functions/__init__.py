@@ -14,7 +14,6 @@ from larder.functions.columns import (
     folder_date_text,
     is_valid_email,
     join_reasons,
-    null_safe_equal,
     parse_basket,
     parse_strict_date,
     parse_strict_timestamp_utc,

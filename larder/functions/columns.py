@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,14 +110,6 @@ def delete_flag(c: Column | str, deleted_when: str) -> Column:
     return F.coalesce(F.lower(_col(c)) == F.lit(deleted_when), F.lit(False))
 
 
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
-def all_null_safe_equal(pairs: list[tuple[Column, Column]]) -> Column:
-    return reduce(lambda acc, p: acc & p[0].eqNullSafe(p[1]), pairs, F.lit(True))
-
-
 # The e-mail pattern of the feeds' e-mail column check.  The (?d) flag makes
 # '$' accept one trailing line feed but not a carriage return.
 EMAIL_PATTERN = r"(?d)^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"

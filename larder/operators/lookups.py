@@ -34,8 +34,3 @@ def with_dimension(facts: DataFrame, dim: DataFrame, key: str | list[str], prefi
     return joined.withColumn(f"{prefix}known", F.coalesce(F.col(f"{prefix}known"), F.lit(False))).drop(
         *[f"{prefix}{k}" for k in keys]
     )
-
-
-def current_only(dim: DataFrame, end_column: str = "__END_AT") -> DataFrame:
-    """Keep the open version of each key."""
-    return dim.where(F.col(end_column).isNull())

@@ -20,6 +20,7 @@ from larder.functions.columns import (
     within_tolerance,
 )
 from larder.operators import quality
+from larder.operators.frames import filter_rules, require_columns
 from larder.operators.lookups import with_dimension
 
 FEED = "inbound_deliveries"
@@ -230,10 +231,9 @@ def cost_then_and_now(bronze_df: DataFrame, cost_history: DataFrame) -> DataFram
     the join stays near one output row per delivery.
     """
     shipped = parse_strict_date(F.col("ShipmentDate"))
-    deliveries = bronze_df.where(
-        F.col("ReceiptID").isNotNull() & F.col("StoreID").isNotNull() & F.col("ProductID").isNotNull()
-        & F.col("QuantityShipped").isNotNull() & F.col("UnitCost").isNotNull()
-        & (F.col("QuantityShipped") > 0) & (F.col("UnitCost") >= 0) & shipped.isNotNull()
+    required = require_columns(bronze_df, ["ReceiptID", "StoreID", "ProductID", "QuantityShipped", "UnitCost"])
+    deliveries = filter_rules(
+        required, [F.col("QuantityShipped") > 0, F.col("UnitCost") >= 0, shipped.isNotNull()]
     ).select(
         "ReceiptID", "ProductID", "SupplierID", shipped.alias("ShipmentDate"), "UnitCost",
         F.timestamp_seconds(F.unix_date(F.date_add(shipped, 1)).cast("long") * 86400).alias("_day_end"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import folder_date, folder_date_text, round_half_up, within_tolerance
 from larder.operators import quality
+from larder.operators.frames import require_columns
 from larder.operators.lookups import with_dimension
 
 FEED = "supplier_orders"
@@ -71,9 +72,7 @@ def safety_limits(thresholds: DataFrame) -> DataFrame:
 
     Rows with a NULL product, store or limit are dropped first.
     """
-    complete = thresholds.where(
-        F.col("ProductID").isNotNull() & F.col("StoreID").isNotNull() & F.col("ThresholdQuantity").isNotNull()
-    )
+    complete = require_columns(thresholds, ["ProductID", "StoreID", "ThresholdQuantity"])
     grouped = complete.groupBy("ProductID", "StoreID").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("ThresholdQuantity").alias("ThresholdQuantity")
     )
@@ -82,9 +81,7 @@ def safety_limits(thresholds: DataFrame) -> DataFrame:
 
 def duplicate_limit_keys(thresholds: DataFrame) -> DataFrame:
     """Pairs with two or more complete limit rows, which the order checks reject."""
-    complete = thresholds.where(
-        F.col("ProductID").isNotNull() & F.col("StoreID").isNotNull() & F.col("ThresholdQuantity").isNotNull()
-    )
+    complete = require_columns(thresholds, ["ProductID", "StoreID", "ThresholdQuantity"])
     return (
         complete.groupBy("ProductID", "StoreID")
         .agg(

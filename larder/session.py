@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 #: Settings that suit every job in this package: adaptive execution for
@@ -41,13 +39,3 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register ``spark.checkpoint.dir`` with the context for ``DataFrame.checkpoint``."""
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.frames import union_padded
 from larder.plans import master
 from larder.sources.tables import replace_partitions
 from larder.streaming.common import key_bucket, read_back, run_available, write_batch
@@ -59,7 +60,7 @@ def process_changes(spark: SparkSession, spec: HistorySpec, root: str, batch: Da
     # One all-NULL row per touched bucket makes the rewrite replace buckets whose history became empty;
     # readers drop it with the NULL key.
     markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    replace_partitions(rebuilt.unionByName(markers, allowMissingColumns=True), history_path(root), ["bucket"])
+    replace_partitions(union_padded(rebuilt, markers), history_path(root), ["bucket"])
 
 
 def run_history(spark: SparkSession, spec: HistorySpec, stream: DataFrame, root: str, checkpoint: str,
