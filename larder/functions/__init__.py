@@ -14,6 +14,7 @@ from larder.functions.columns import (
     folder_date_text,
     is_valid_email,
     join_reasons,
+    local_time,
     parse_basket,
     parse_strict_date,
     parse_strict_timestamp_utc,

@@ -134,6 +134,11 @@ def clean_header(c: Column | str) -> Column:
     return F.regexp_replace(F.replace(stripped, F.lit(" "), F.lit("_")), HEADER_REMOVED_CHARS, "")
 
 
+def local_time(ts: Column, zone: str = "Europe/London") -> Column:
+    """An instant as wall-clock time in ``zone``."""
+    return F.from_utc_timestamp(ts, zone)
+
+
 def double_text(c: Column) -> Column:
     """A double as shortest round-trip text, with '.0' on whole values."""
     return c.cast("string")

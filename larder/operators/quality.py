@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.columns import local_time
 from larder.operators.frames import union_strict
 
 
@@ -116,7 +117,7 @@ def success_rate(valid: Column, total: Column) -> Column:
 
 def london_now() -> Column:
     """The current instant as London wall-clock time."""
-    return F.from_utc_timestamp(F.current_timestamp(), "Europe/London")
+    return local_time(F.current_timestamp(), "Europe/London")
 
 
 def feed_metrics(valid_categories: DataFrame, invalid_categories: DataFrame, category: str,

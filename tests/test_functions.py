@@ -107,3 +107,10 @@ def test_tolerance_on_doubles(spark):
     df = spark.createDataFrame([(1.01, 1.00), (10.01, 10.00)], "a double, b double")
     got = [r[0] for r in df.select(C.within_tolerance(F.col("a"), F.col("b"))).collect()]
     assert got == [False, True]
+
+
+def test_local_time_shifts_to_london(spark):
+    import datetime as dt
+
+    got = _one(spark, C.local_time(F.col("v")), dt.datetime(2025, 7, 1, 12, 0), "v timestamp")
+    assert got == dt.datetime(2025, 7, 1, 13, 0)
