@@ -80,7 +80,3 @@ def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
