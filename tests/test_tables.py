@@ -10,7 +10,7 @@ def test_append_then_replace_only_present_partitions(spark, scratch_dir):
     append_partitioned(df.where("day = '2025-01-01'"), path, ["day"])
     assert spark.read.parquet(path).count() == 3
     replace_partitions(spark.createDataFrame([("2025-01-01", 9)], "day string, v int"), path, ["day"])
-    assert sorted((r.day, r.v) for r in spark.read.parquet(path).collect()) == [("2025-01-01", 9), ("2025-01-02", 2)]
+    assert sorted((str(r.day), r.v) for r in spark.read.parquet(path).collect()) == [("2025-01-01", 9), ("2025-01-02", 2)]
 
 
 def test_clustered_write_gives_files_disjoint_key_ranges(spark, scratch_dir):
