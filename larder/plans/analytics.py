@@ -245,7 +245,7 @@ def supplier_delivery_performance(order_silver: DataFrame, deliveries_silver: Da
         F.count(F.lit(1)).cast("long").alias("order_lines"),
         F.count("first_delivery").cast("long").alias("matched_lines"),
         F.avg(F.least(F.col("fill_rate"), F.lit(1.0))).alias("fill_rate"),
-        (F.count_if(F.col("days_late") <= 0) / F.count("first_delivery")).alias("on_time_share"),
+        F.try_divide(F.count_if(F.col("days_late") <= 0), F.count("first_delivery")).alias("on_time_share"),
         F.avg("days_late").alias("mean_days_late"),
     )
     prices = price_diagnosis.groupBy("SupplierID").agg(
