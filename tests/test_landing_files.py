@@ -65,3 +65,32 @@ def test_delivery_csv_typed_fields(spark, scratch_dir):
     got = {r.ReceiptID: (r.ShipmentDate, r.QuantityShipped, r.ExpiryDate) for r in df.collect()}
     assert got == {"R1": ("2025-01-04", 12.0, None), "R2": ("-", None, "2025-01-09")}
     assert df.where(F.col("file_arrived_at").isNull()).count() == 0
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, scratch_dir):
+    from larder.streaming.feeds import process_batch
+
+    schema = ("TransactionID string, TransactionDateTime string, StoreID string, ProductDetailsJson string, "
+              "PaymentMethod string, source_file string, file_arrived_at timestamp")
+    import datetime as dt
+
+    # Made-up till rows.
+    rows = [("T1", "2025-01-02 09:00:00", "S1", '[{"ProductID": "P1", "Quantity": 2, "UnitPrice": 3}]', "CARD",
+             "/landing/daily_sales/2025-01-02/a.csv", dt.datetime(2025, 1, 2, 22)),
+            ("T2", "2025-01-02 10:00:00", "S1", "{bad", None,
+             "/landing/daily_sales/2025-01-02/a.csv", dt.datetime(2025, 1, 2, 22))]
+    batch = spark.createDataFrame(rows, schema)
+    t = FeedTables(os.path.join(scratch_dir, "tables"))
+    lookups = lambda: {"products": products(spark, ["P1"])}
+
+    def snapshot():
+        return {name: sorted(map(tuple, spark.read.parquet(getattr(t, name)).drop("MetricsGeneratedAt").collect()))
+                for name in ("bronze", "silver", "quarantine", "gold", "invalid_summary", "feed_metrics",
+                             "expectation_counts")}
+
+    process_batch(spark, SALES, t, batch, 0, lookups)
+    first = snapshot()
+    process_batch(spark, SALES, t, batch, 0, lookups)
+    assert snapshot() == first
+    assert len(first["quarantine"]) == 2
+    assert [(g.TotalQuantity, g.TotalAmount) for g in spark.read.parquet(t.gold).collect()] == [(2, 6)]
