@@ -94,3 +94,19 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch_dir):
     assert snapshot() == first
     assert len(first["quarantine"]) == 2
     assert [(g.TotalQuantity, g.TotalAmount) for g in spark.read.parquet(t.gold).collect()] == [(2, 6)]
+
+
+def test_load_watermark_is_declared_on_load_time(spark, scratch_dir):
+    import contextlib
+    import io
+
+    from larder.streaming.common import load_watermark
+
+    landing = os.path.join(scratch_dir, "landing", "daily_sales", "2025-01-02")
+    write(os.path.join(landing, "a.csv"), HEADER + "T1;2025-01-02 09:00:00;S1;[];CARD\n")
+    stream = sales.bronze(read_sales_files(spark, os.path.join(scratch_dir, "landing"), streaming=True))
+    marked = load_watermark(stream, "2 hours")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        marked.explain()
+    assert marked.isStreaming and "EventTimeWatermark" in out.getvalue() and "LoadTimestamp" in out.getvalue()
