@@ -15,6 +15,8 @@ TABLES = ["pos_transactions", "delivery_receipts", "replenishment_orders", "prod
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return round(v, 6) + 0.0
     return v
