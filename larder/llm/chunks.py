@@ -19,7 +19,7 @@ import pyarrow as pa
 class ChunkTable(dict):
     """Chunk -> its number; ids of all chunks lie one after another in one array."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list], max_chunks: int = 1 << 19):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list], max_chunks: int = 3 << 18):
         super().__init__()
         self.split, self.encode_chunks, self.max_chunks = split, encode, max_chunks
         self.new: list[str] = []

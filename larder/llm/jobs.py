@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, pieces, quality, toxicity
+from larder.llm import decontaminate, pieces, quality, shards, similar, token_files, toxicity
 from larder.sources.tables import read_table
 
 
@@ -57,3 +59,27 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorer = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.with_toxicity(docs, scorer, into="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, read back from the token files written for all: its place, length and checksum."""
+    tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    manifest = token_files.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+
+    def checksums(lists: pa.Array) -> pa.Array:
+        ids, ends = memoryview(lists.values.to_numpy().astype("<u4")).cast("B"), lists.offsets.to_pylist()
+        return pa.array([crc32(ids[4 * a:4 * b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+    return token_files.read_token_files(manifest).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, read back from the written shards: the shard it lies in and its text's bytes."""
+    _, folder = shards.write_shards(read_table(spark, tables_dir, "documents"))
+    return spark.read.parquet(folder).select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its number of distinct 5-word shingles and the group of near copies it belongs to."""
+    return similar.similar_documents(read_table(spark, tables_dir, "documents"))

@@ -181,7 +181,7 @@ def learn_stems(docs_words: pa.Array, toxic: np.ndarray, clean_weight: float = 1
     for i in sorted(certain, key=lambda i: (-held[i], -lengths[i])):
         if not any(stems[i].startswith(f) or f.startswith(stems[i]) for f in found):
             found[stems[i]] = float((held[i] + 0.5) / (held[i] + clean_weight * clean[i] + 1))
-    rest = float((left.sum() + 0.5) / (left.sum() + clean_weight * (~toxic).sum() + 1))
+    rest = float((left.sum() + 0.1) / (left.sum() + clean_weight * (~toxic).sum() + 1))
     return Stems(found, rest)
 
 
