@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit every job in this package: adaptive execution for
 #: runtime re-planning (coalescing small shuffles, splitting skewed join
@@ -39,3 +42,25 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name below the shared checkpoint folder, for tables that a job writes and reads again.
+
+    A local session without ``spark.checkpoint.dir`` gets a temporary folder;
+    on a cluster the setting is required.
+    """
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.conf.get("spark.master", "").startswith("local") or "cluster" in spark.conf.get("spark.master", ""):
+            raise
+        root = f"file://{tempfile.mkdtemp(prefix='larder-')}"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str = "saved") -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that no later step computes it again."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
