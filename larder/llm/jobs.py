@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, pieces, quality, shards, similar, token_files, toxicity
+from larder.llm import decontaminate, language_model, licences, lines, pieces, quality, shards, similar, token_files, toxicity
 from larder.sources.tables import read_table
 
 
@@ -83,3 +83,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: its number of distinct 5-word shingles and the group of near copies it belongs to."""
     return similar.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its log-probability under a model of six sevenths of the ids, and by word counts alone."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (_remainder(7) == 2).alias("held"))
+    return language_model.scored(docs, "held")
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, exactly or nearly, elsewhere."""
+    return lines.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the licence that its text is, and the licences that its lines name."""
+    return licences.with_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")

@@ -16,9 +16,11 @@ keep apart, and two of them are neighbours in both sets.
 Shingles of a single document can't be shared.  They are counted first, which
 rules out most documents; only the others are indexed and compared.
 
-Large groups are linked through their least changed member first.  What shares
-a key but is not yet connected is then compared pair by pair, so no link
-between different groups is lost and copies are not compared with each other.
+Large groups are linked through their least changed member first, the pivot.
+Two sets that share a key but are not connected by then are compared only if
+their differences from the pivot leave room for a link: they would have to agree
+in most of these differences, and shingles that no other document holds can't
+agree.  So no link is lost, and copies are not compared with each other.
 """
 
 from __future__ import annotations
@@ -146,7 +148,7 @@ def _gather(table: pa.Table, frequent: int) -> pa.Table:
         doc.append(np.repeat(np.arange(len(counts) // 4), np.frombuffer(counts, "<u4")))
     n, node = docs["n"].to_numpy(), docs["node"].to_numpy()
     kept: list[bytes | None] = [None] * len(n)
-    rare, ranks = np.zeros(len(n), np.int64), [None] * len(n)
+    rare, alone = np.zeros(len(n), np.int64), n
     if shingles:
         shingles, levels, doc = np.concatenate(shingles), np.concatenate(levels), np.concatenate(doc)
         order = np.lexsort((shingles, levels, doc))
@@ -159,8 +161,8 @@ def _gather(table: pa.Table, frequent: int) -> pa.Table:
             a, b = ends[i], ends[i + 1]
             kept[i] = _packed(shingles[a:b])
             rare[i] = alone[i] + np.searchsorted(levels[a:b], frequent)
-    return pa.table([docs["doc_id"], docs["node"], docs["n"], pa.array(rare), pa.array(kept, pa.binary())],
-                    names=["doc_id", "node", "n", "rare", "shared"])
+    return pa.table([docs["doc_id"], docs["node"], docs["n"], pa.array(alone), pa.array(rare), pa.array(kept, pa.binary())],
+                    names=["doc_id", "node", "n", "alone", "rare", "shared"])
 
 
 def _keys(ns: pa.Array, rares: pa.Array, shared: pa.Array) -> pa.Array:
@@ -178,21 +180,19 @@ def _keys(ns: pa.Array, rares: pa.Array, shared: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(out) if out else [], pa.int64()))
 
 
-def _linked(na: pa.Array, a: pa.Array, nb: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the sets' overlap reaches the threshold."""
-    out = []
-    for x, s, y, t in zip(*(c.to_pylist() for c in (na, a, nb, b))):
-        common = len(np.intersect1d(_unpacked(s), _unpacked(t), assume_unique=True))
-        out.append(100 * common >= PERCENT * (x + y - common))
-    return pa.array(out, pa.bool_())
+def _common(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many shingles two sets share."""
+    return pa.array([len(np.intersect1d(_unpacked(s), _unpacked(t), assume_unique=True))
+                     for s, t in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs of nodes that link."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (a, b) pairs of nodes with their sizes, the shingles they share, and whether they link."""
     one = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shared").alias("shared"))
     left = pairs.join(one.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("shared").alias("sa")), "a")
     both = left.join(one.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("shared").alias("sb")), "b")
-    return both.where(F.arrow_udf(_linked, "boolean")("na", "sa", "nb", "sb")).select("a", "b")
+    common = both.withColumn("common", F.arrow_udf(_common, "bigint")("sa", "sb")).select("a", "b", "na", "nb", "common")
+    return common.withColumn("links", 100 * F.col("common") >= PERCENT * (F.col("na") + F.col("nb") - F.col("common")))
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
@@ -209,28 +209,36 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     key_type = docs.schema[key].dataType.simpleString()
     sets = saved(docs.select(F.col(key), F.col(text)).mapInArrow(_ask(buckets, shingle_words), _EXCHANGE)
                  .groupBy("bucket").applyInArrow(_count, _EXCHANGE)
-                 .groupBy("batch").applyInArrow(lambda t: _gather(t, frequent), f"doc_id {key_type}, node bigint, n bigint, rare bigint, shared binary"), "sets")
+                 .groupBy("batch").applyInArrow(lambda t: _gather(t, frequent), f"doc_id {key_type}, node bigint, n bigint, alone bigint, rare bigint, shared binary"), "sets")
     may_link = sets.where("shared is not null")
-    fields = F.struct((F.col("rare") * 1000 / F.col("n")).cast("int").alias("changed"), "node", "n")
+    fields = F.struct((F.col("rare") * 1000 / F.col("n")).cast("int").alias("changed"), "node", "n", "alone")
     index = saved(may_link.select(F.explode(F.arrow_udf(_keys, "array<bigint>")("n", "rare", "shared")).alias("k"), fields.alias("set"))
                   .distinct(), "index")
 
-    shared_keys = index.groupBy("k").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
+    pivots = index.groupBy("k").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).where("pivot != last").drop("last")
+    members = saved(index.join(pivots, "k"), "members")
     close = lambda x, y: (100 * F.least(x, y) >= PERCENT * F.greatest(x, y))
-    stars = index.join(shared_keys.select("k", "least"), "k").where("set != least").where(close(F.col("set.n"), F.col("least.n"))).select(
-        F.least("set.node", "least.node").alias("a"), F.greatest("set.node", "least.node").alias("b")).distinct()
-    stars = saved(stars, "stars")
-    links = saved(_verified(stars, may_link), "links")
+    to_pivot = members.where("set != pivot").where(close(F.col("set.n"), F.col("pivot.n"))).select(
+        F.col("set.node").alias("a"), F.col("pivot.node").alias("b")).distinct()
+    stars = saved(_measured(to_pivot, may_link), "stars")
+    links = stars.where("links").select("a", "b")
 
     groups = connected_components(links)
-    member = index.select("k", "set.node", "set.n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    member = saved(member, "members")
-    mixed = member.groupBy("k").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("k")
-    apart = member.join(mixed, "k")
-    a, b = (apart.select("k", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component"))) for side in "ab")
-    rest = a.join(b, "k").where((F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
-                                & close(F.col("n_a"), F.col("n_b"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.unionByName(_verified(rest.join(stars, ["a", "b"], "left_anti"), may_link))
+    apart = F.when(F.col("node") == F.col("b"), F.lit(0)).otherwise(F.col("na") + F.col("nb") - 2 * F.col("common"))
+    members = members.select("k", "set.node", "set.n", "set.alone", F.col("set.node").alias("a"), F.col("pivot.node").alias("b")).join(
+        groups, "node", "left").join(stars.drop("links"), ["a", "b"], "left").select(
+        "k", "node", "n", "alone", F.coalesce("component", "node").alias("component"), apart.alias("apart"))
+    members = saved(members, "members")
+    mixed = members.groupBy("k").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("k")
+    open_keys = members.join(mixed, "k")
+    x, y = (open_keys.select("k", *(F.col(c).alias(f"{c}_{side}") for c in open_keys.columns if c != "k")) for side in "xy")
+    # sets that differ by d link from (100 + PERCENT) / (100 - PERCENT) * d shingles on, counted over both
+    agreeing = F.least(F.col("apart_x") - F.col("alone_x"), F.col("apart_y") - F.col("alone_y"))
+    room = (F.col("apart_x") + F.col("apart_y") - 2 * agreeing) * (100 + PERCENT) <= (F.col("n_x") + F.col("n_y")) * (100 - PERCENT)
+    rest = x.join(y, (x["k"] == y["k"]) & (F.col("component_x") != F.col("component_y")) & (F.col("node_x") < F.col("node_y"))
+                  & close(F.col("n_x"), F.col("n_y")) & F.coalesce(room, F.lit(True))).select(
+        F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
+    links = links.unionByName(_measured(rest, may_link).where("links").select("a", "b"))
 
     groups = connected_components(links)
     rows = sets.select("doc_id", "node", F.col("n").alias("n_shingles")).join(groups, "node", "left").withColumn(
@@ -238,3 +246,19 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     names = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     empty = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rows.where("n_shingles > 0").join(names, "component").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+
+
+def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents with the smallest key of their group.
+
+    Documents without words all stay, and so do rows without a key.  Rows that
+    agree in key and text count as one document.
+    """
+    groups = saved(similar_documents(docs, text, key).where("n_shingles > 0"), "groups")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
+    first = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    again = saved(first.where("count > 1").select(F.col("doc_id").alias(key)), "again")
+    rest = docs.join(copies, key, "left_anti").select(*docs.columns)
+    if again.isEmpty():
+        return rest
+    return rest.join(again, key, "left_anti").unionByName(rest.join(again, key, "left_semi").dropDuplicates([key, text])).select(*docs.columns)
