@@ -29,7 +29,7 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 )
 #: Words that licences spell in two ways.
-SPELLINGS = (("licen[cs]e", "license"), ("sub-license", "sublicense"), ("organisation", "organization"), ("authoris", "authoriz"),
+SPELLINGS = (("licence", "license"), ("sub-license", "sublicense"), ("organisation", "organization"), ("authoris", "authoriz"),
              ("favour", "favor"), ("per cent", "percent"), ("merchantibility", "merchantability"))
 _COPYRIGHT = r"^\W*((copyright\s*)?(\(c\)|©)|copyright\s+([0-9<\[]|by\b)|all rights reserved).*$"
 
@@ -37,10 +37,9 @@ _COPYRIGHT = r"^\W*((copyright\s*)?(\(c\)|©)|copyright\s+([0-9<\[]|by\b)|all ri
 def canonical(line: Column) -> Column:
     """A line in lower case, as words of letters and digits; '' for a copyright line."""
     out = F.lower(line)
-    for pattern, plain in SPELLINGS:
-        # a cheap test first, as few lines hold any of these words
-        out = F.when(out.contains(pattern[:5]), F.regexp_replace(out, pattern, plain)).otherwise(out)
-    out = F.when(out.rlike("copyright|\\(c\\)|©|all rights"), F.regexp_replace(out, _COPYRIGHT, "")).otherwise(out)
+    for other, plain in SPELLINGS:
+        out = F.replace(out, F.lit(other), F.lit(plain))
+    out = F.regexp_replace(out, _COPYRIGHT, "")
     return F.btrim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 

@@ -122,15 +122,13 @@ class Stems(NamedTuple):
 _LENGTHS = range(3, 9)
 
 
-def _one_of_each(docs_words: pa.Array) -> np.ndarray:
-    """The first of the documents that agree in the two smallest hashes of their words, as near copies mostly do."""
-    seen, rows = set(), []
-    for i, words in enumerate(docs_words):
-        sketch = tuple(sorted({crc32(w.encode()) for w in words.as_py()})[:2])
-        if sketch not in seen:
-            seen.add(sketch)
-            rows.append(i)
-    return np.array(rows, np.int64)
+def _one_of_each(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which documents are the first with their two smallest word hashes, on which near copies mostly agree."""
+    order = np.lexsort((hashes, doc))
+    doc, hashes = doc[order], hashes[order]
+    at = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+    second = np.where((at + 1 < len(doc)) & (doc[np.minimum(at + 1, len(doc) - 1)] == doc[at]), hashes[np.minimum(at + 1, len(doc) - 1)], 0)
+    return doc[at][np.unique(np.stack([hashes[at], second]), axis=1, return_index=True)[1]]
 
 
 def learn_stems(docs_words: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, least: int = 5, sure: int = 20) -> Stems:
@@ -142,31 +140,31 @@ def learn_stems(docs_words: pa.Array, toxic: np.ndarray, clean_weight: float = 1
     ``sure`` or more toxic documents and hardly any clean one hold are added
     whether or not others cover these documents.  Near copies count once.
     """
-    rows = _one_of_each(docs_words)
-    docs_words, toxic = docs_words.take(pa.array(rows)), toxic[rows]
     codes = docs_words.flatten().dictionary_encode()
-    words = [w.strip(_EDGES) for w in codes.dictionary.to_pylist()]
-    numbers: dict[str, int] = {}
-    table = np.full((len(words), len(_LENGTHS)), -1)
-    for i, w in enumerate(words):
-        for j, n in enumerate(_LENGTHS):
-            if len(w) >= n and not w[:n].isdigit():
-                table[i, j] = numbers.setdefault(w[:n], len(numbers))
-    stems = list(numbers)
+    words, of = pc.utf8_trim(codes.dictionary, characters=_EDGES), codes.indices.to_numpy()
     doc = np.repeat(np.arange(len(docs_words)), np.diff(docs_words.offsets.to_numpy()))
-    clean = np.zeros(len(stems))
-    pairs = []
-    for column in table.T:
-        stem = column[codes.indices.to_numpy()]
-        both = np.unique((doc << 32 | stem)[stem >= 0])
+    counted = np.zeros(len(docs_words), bool)
+    if len(doc):
+        hashes = np.array([crc32(w.as_py().encode()) for w in codes.dictionary], np.int64)
+        counted[_one_of_each(doc, hashes[of])] = True
+    of, doc = of[counted[doc]], doc[counted[doc]]
+    toxic = toxic & counted
+    stems, held, clean, pairs = [], [], [], []
+    for n in _LENGTHS:  # one length at a time, and only what may tell the kinds apart is kept
+        long_enough = pc.greater_equal(pc.utf8_length(words), n).to_numpy(zero_copy_only=False)
+        starts = pc.utf8_slice_codeunits(words, 0, n).dictionary_encode()
+        both = np.unique((doc << 32 | starts.indices.to_numpy()[of])[long_enough[of]]) if len(doc) else np.zeros(0, np.int64)
         d, s = both >> 32, both & 0xFFFFFFFF
-        clean += np.bincount(s[~toxic[d]], minlength=len(stems))
-        pairs.append(both[toxic[d]])
-    pairs = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-    d, s = pairs >> 32, pairs & 0xFFFFFFFF
-    held = np.bincount(s, minlength=len(stems))
-    good = (held >= least) & (held > clean * clean_weight)
-    d, s = d[good[s]], s[good[s]]
+        size = len(starts.dictionary)
+        own, other = np.bincount(s[toxic[d]], minlength=size), np.bincount(s[~toxic[d]], minlength=size)
+        good = np.flatnonzero((own >= least) & (own > other * clean_weight))
+        keep = toxic[d] & np.isin(s, good)
+        pairs.append((d[keep], len(stems) + np.searchsorted(good, s[keep])))
+        stems += [starts.dictionary[int(i)].as_py() for i in good]
+        held.append(own[good])
+        clean.append(other[good])
+    d, s = (np.concatenate(c) for c in zip(*pairs))
+    held, clean = np.concatenate(held), np.concatenate(clean)
     lengths = np.array([len(x) for x in stems])
     found, left = {}, toxic.copy()
     while len(s):
@@ -181,7 +179,7 @@ def learn_stems(docs_words: pa.Array, toxic: np.ndarray, clean_weight: float = 1
     for i in sorted(certain, key=lambda i: (-held[i], -lengths[i])):
         if not any(stems[i].startswith(f) or f.startswith(stems[i]) for f in found):
             found[stems[i]] = float((held[i] + 0.5) / (held[i] + clean_weight * clean[i] + 1))
-    rest = float((left.sum() + 0.1) / (left.sum() + clean_weight * (~toxic).sum() + 1))
+    rest = float((left.sum() + 0.1) / (left.sum() + clean_weight * (counted & ~toxic).sum() + 1))
     return Stems(found, rest)
 
 
