@@ -27,7 +27,7 @@ ROOT_WEIGHT = 100.0
 #: Share of one occurrence that each training word gives up for new words.
 DISCOUNT = 0.75
 #: Words in a block of documents (besides one longer text).
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 22
 
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _EXCHANGE = "counter int, block bigint, kind int, ngrams binary, counts binary"
@@ -87,7 +87,7 @@ def _ask(counters: int):
                 places = np.ascontiguousarray(place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]).tobytes() \
                     if len(known) < 1 << 24 else place.astype("<u4").tobytes()
                 rows = [(key % counters, key, _DOCS, sink.getvalue().to_pybytes(), b""),
-                        (key % counters, key, _DOCS, known.astype("<u8").tobytes(), places)]
+                        (key % counters, key, _DOCS, b"", places)]
                 pairs, of = np.unique(_pairs(tokens, starts), return_inverse=True)
                 for kind, grams, at, bits in ((_WORDS, known, place, 64), (_PAIRS, pairs, of, 48)):
                     n = np.bincount(at[trained], minlength=len(grams)).astype("<u4")
@@ -112,10 +112,11 @@ def _count(table: pa.Table) -> pa.Table:
         every = [np.frombuffer(grams[i], "<u8") if kind == _WORDS else _wide(grams[i]) for i in asked]
         known, place = np.unique(np.concatenate(every), return_inverse=True)
         totals = np.bincount(place, np.concatenate([np.frombuffer(counts[i], "<u4") for i in asked]), len(known)).astype(np.int64)
-        sums = np.array([np.count_nonzero(totals), totals.sum()], "<i8").tobytes()
+        sums = np.array([np.count_nonzero(totals), totals.sum()], "<i8").tobytes() if kind == _WORDS else b""
         at = 0
         for i, own in zip(asked, every):
-            grams[i], counts[i] = sums, totals[place[at:at + len(own)]].astype("<u4").tobytes()
+            grams[i] = grams[i] + sums if kind == _WORDS else b""
+            counts[i] = totals[place[at:at + len(own)]].astype("<u4").tobytes()
             at += len(own)
     return pa.table([table["counter"], table["block"], table["kind"], pa.array(grams, pa.binary()), pa.array(counts, pa.binary())],
                     names=table.column_names)
@@ -126,7 +127,7 @@ def _score(table: pa.Table) -> pa.Table:
     rows = sorted(zip(*(table[c].to_pylist() for c in ("kind", "counter", "ngrams", "counts"))), key=lambda r: r[:2])
     own = [r for r in rows if r[0] == _DOCS]
     docs = pa.ipc.open_stream(next(r[2] for r in own if not r[3])).read_all()
-    known, places = next((np.frombuffer(r[2], "<u8"), r[3]) for r in own if r[3])
+    places = next(r[3] for r in own if r[3])
     sizes = docs["size"].to_numpy()
     starts = np.cumsum(sizes) - sizes
     width = len(places) // int(sizes.sum())
@@ -135,7 +136,8 @@ def _score(table: pa.Table) -> pa.Table:
     place = place.view("<u4").ravel()
     answers = [[r for r in rows if r[0] == kind] for kind in (_WORDS, _PAIRS)]
     n_word, n_pair = (np.concatenate([np.frombuffer(r[3], "<u4") for r in a]).astype(float) for a in answers)
-    distinct, total = np.sum([np.frombuffer(r[2], "<i8") for r in answers[0]], axis=0)
+    known = np.concatenate([np.frombuffer(r[2], "<u8")[:-2] for r in answers[0]])
+    distinct, total = np.sum([np.frombuffer(r[2], "<i8")[-2:] for r in answers[0]], axis=0)
     _, of = np.unique(_pairs(known[place], starts), return_inverse=True)
     n_texts = n_word[np.searchsorted(known, _END)]
 
