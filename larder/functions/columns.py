@@ -38,9 +38,14 @@ def parse_basket(text: Column | str, price_type: T.DataType = T.IntegerType()) -
 
     Field names are case-sensitive; a field of another JSON type is NULL on
     its own; a single object becomes a one-line array; anything malformed,
-    truncated or an array of non-objects gives NULL.
+    truncated, followed by other text or an array of non-objects gives NULL.
     """
-    return F.from_json(_col(text), basket_schema(price_type))
+    typed = T.ArrayType(T.StructType([
+        T.StructField(f.name, T.VariantType() if f.name == "ProductID" else f.dataType) for f in basket_schema(price_type).elementType]))
+    whole = F.when(_col(text).rlike(r"[\]}]\s*$"), _col(text))
+    return F.transform(F.from_json(whole, typed), lambda line: F.when(line.isNotNull(), F.struct(
+        F.when(F.schema_of_variant(line["ProductID"]) == "STRING", F.try_variant_get(line["ProductID"], "$", "string")).alias("ProductID"),
+        line["Quantity"].alias("Quantity"), line["UnitPrice"].alias("UnitPrice"))))
 
 
 def parse_strict_timestamp_utc(text: Column | str, fmt: str = SALE_TIME_FORMAT) -> Column:

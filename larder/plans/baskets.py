@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.components import connected_components
 from larder.session import checkpoint_root
 
 
@@ -140,47 +141,14 @@ def itemsets(silver: DataFrame, min_support: float = 0.002, max_size: int = 3) -
                       (F.col("baskets") / total).alias("support"))
 
 
-def connected_groups(spark: SparkSession, edges: DataFrame, max_rounds: int = 100,
-                     checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of an undirected graph given as (a, b) edges.
-
-    Every node starts labelled with itself; each round a node takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Each round is a join and a grouped minimum; the label table is cut from
-    its lineage every few rounds when ``spark.checkpoint.dir`` is set.
-    Output: node, group_id (smallest node of its component), group_size.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().persist()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).persist()
-    can_checkpoint = bool(spark.conf.get("spark.checkpoint.dir", None))
-    if can_checkpoint:
-        try:
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        except Exception:  # sessions without a SparkContext manage the checkpoint folder themselves
-            pass
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if can_checkpoint and round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        updated = updated.persist()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    both.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"),
-                                              F.col("group_size").cast("long"))
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """(node, group_id, group_size): connected components of (a, b) edges, named by their smallest node."""
+    labels = connected_components(edges).withColumnRenamed("component", "group_id")
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("node", "group_id", F.col("group_size").cast("long"))
 
 
 def copurchase_groups(spark: SparkSession, silver: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Products grouped into connected clusters of the frequent co-purchase graph."""
     pairs = item_pairs(silver, min_support).select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
-    return connected_groups(spark, pairs).withColumnRenamed("node", "ProductID")
+    return connected_groups(pairs).withColumnRenamed("node", "ProductID")

@@ -131,11 +131,16 @@ def _flags() -> dict[str, Column]:
     price = F.col("sc_SupplierPrice")
     in_tolerance = supplier & F.coalesce(within_tolerance(F.col("UnitCost"), price, PRICE_TOLERANCE), F.lit(False))
     limit = F.col("th_ThresholdQuantity")
-    under_cap = limit.isNull() | (F.col("RecommendedQuantity") <= limit * THRESHOLD_FACTOR)
+    under_cap = limit.isNull() | (F.col("RecommendedQuantity") <= _cap(limit))
     return dict(is_line=is_line, complete=complete, positive=positive, timely=timely, supplier=supplier,
                 in_tolerance=in_tolerance, under_cap=under_cap, limit=limit, price=price)
 
 
+def _cap(limit: Column) -> Column:
+    """The largest quantity that a safety limit allows, in 64 bits."""
+    return limit.cast("long") * THRESHOLD_FACTOR
+
+
 def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
     """Complete, timely order lines of current products at the supplier's price and within 3x the limit.
 
@@ -178,7 +183,7 @@ def _rules() -> list[Column]:
                      "PRICE_MISMATCH", "UnitCost deviates >0.01 from supplier price", "line"),
         quality.rule(known & (F.col("UnitCost") < 0), "NEGATIVE_UNIT_PRICE", "UnitCost negative", "line"),
         quality.rule(known & f["in_tolerance"] & (F.col("UnitCost") >= 0) & f["limit"].isNotNull()
-                     & (F.col("RecommendedQuantity") > f["limit"] * THRESHOLD_FACTOR),
+                     & (F.col("RecommendedQuantity") > _cap(f["limit"])),
                      "EXCEEDS_THRESHOLD", "RecommendedQuantity exceeds 3x safety threshold", "line"),
     ]
 
@@ -243,10 +248,10 @@ def threshold_check(lines_df: DataFrame, limits: DataFrame) -> DataFrame:
     keyed = lines_df.where(F.col("ProductID").isNotNull() & F.col("StoreID").isNotNull())
     joined = with_dimension(keyed, limits, ["ProductID", "StoreID"], "th_")
     limit = F.col("th_ThresholdQuantity")
-    cap = limit * THRESHOLD_FACTOR
+    cap = _cap(limit)
     return joined.select(
         "OrderID", "ProductID", "StoreID", "RecommendedQuantity", limit.alias("ThresholdQuantity"),
-        cap.alias("cap"),
+        cap.try_cast("int").alias("cap"),
         F.when(limit.isNull(), F.lit(True)).otherwise(F.col("RecommendedQuantity") <= cap).alias("within"),
     )
 

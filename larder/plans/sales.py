@@ -87,13 +87,13 @@ def lines(bronze_df: DataFrame) -> DataFrame:
 def _records(bronze_df: DataFrame) -> DataFrame:
     """Lines plus one line-less row for each basket without lines.
 
-    ``_basket`` is NULL when the text gives no parse; ``_pos`` is NULL on the
+    ``_parsed`` is false when the text gives no parse; ``_pos`` is NULL on the
     line-less row, so transaction-level rules fire once per input row.
     """
     parsed = bronze_df.select("*", parse_basket("ProductDetailsJson").alias("_basket"))
     exploded = parsed.select("*", F.posexplode_outer("_basket").alias("_pos", "_line"))
     return exploded.select(
-        *RAW_COLUMNS, "TransactionDate", *AUDIT, "_basket", "_pos", *_line_columns(F.col("_line")),
+        *RAW_COLUMNS, "TransactionDate", *AUDIT, F.col("_basket").isNotNull().alias("_parsed"), "_pos", *_line_columns(F.col("_line")),
     )
 
 
@@ -165,7 +165,7 @@ def _rules() -> list[Column]:
         reason_if(F.col("PaymentMethod").isNull(), "PaymentMethod is null"),
     )
     return [
-        quality.rule(F.col("_basket").isNull(), "JSON_PARSE_ERROR", "JSON parse failed", "row"),
+        quality.rule(~F.col("_parsed"), "JSON_PARSE_ERROR", "JSON parse failed", "row"),
         quality.rule(is_line & ~F.col("pm_known"), "PRODUCT_NOT_FOUND", "Product not found", "line"),
         quality.rule(is_line & quality_reason.isNotNull(), "QUALITY_VIOLATION", quality_reason, "quality"),
         quality.rule(first_of_record & missing_reason.isNotNull(), "MISSING_COLUMNS", missing_reason, "row"),

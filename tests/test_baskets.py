@@ -60,7 +60,7 @@ def test_itemsets_match_brute_force(data, min_support):
 def test_connected_groups_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "g"), ("g", "h"), ("h", "f"), ("c", "x")]
     got = {r.node: (r.group_id, r.group_size) for r in
-           baskets.connected_groups(spark, spark.createDataFrame(edges, "a string, b string")).collect()}
+           baskets.connected_groups(spark.createDataFrame(edges, "a string, b string")).collect()}
     parent = {}
 
     def find(v):

@@ -21,6 +21,9 @@ def _one(spark, expr, value, schema="v string"):
         (None, None),
         ('[{"ProductID":"P1","Quantity":2', None),
         ('[{"ProductID":"P1","Quantity":2.5,"UnitPrice":"3"}]', [("P1", None, None)]),
+        ('[{"ProductID":123,"Quantity":2,"UnitPrice":3}]', [(None, 2, 3)]),
+        ('[{"ProductID":{"a":1},"Quantity":2,"UnitPrice":3}]', [(None, 2, 3)]),
+        ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}] x', None),
         ('[{"productid":"P1","Quantity":2.0,"UnitPrice":3}]', [(None, None, 3)]),
     ],
 )

@@ -95,3 +95,10 @@ def test_order_lines_and_summary_check(spark):
     checks = {r.OrderID: (r.line_count, r.consistent) for r in orders.summary_check(bronze).collect()}
     assert checks == {"O1": (2, False), "O3": (0, True)}
     assert orders.lines(bronze).where(F.col("StoreInventory.CurrentStock") == 5).count() == 2
+
+
+def test_large_limits_do_not_overflow(spark):
+    lines = spark.createDataFrame([("O1", "P1", "S1", 5)], "OrderID string, ProductID string, StoreID string, RecommendedQuantity int")
+    limits = spark.createDataFrame([("P1", "S1", 2_000_000_000)], "ProductID string, StoreID string, ThresholdQuantity int")
+    row = orders.threshold_check(lines, limits).first()
+    assert row.within and row.cap is None
