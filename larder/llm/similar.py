@@ -20,7 +20,8 @@ Large groups are linked through their least changed member first, the pivot.
 Two sets that share a key but are not connected by then are compared only if
 their differences from the pivot leave room for a link: they would have to agree
 in most of these differences, and shingles that no other document holds can't
-agree.  So no link is lost, and copies are not compared with each other.
+agree.  So no link is lost, and copies are not compared with each other.  A pair
+that shares many keys is formed under the first of them, not under each.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm import words
@@ -39,6 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Shingles in at least 2**6 documents are indexed in combinations of two.
 FREQUENT = 6
+#: A pair is not formed again under a key if it shares one of so many keys before it.
+KEYS_BEFORE = 12
 #: Shingles that one exchange between documents and counters holds at most (besides one long document).
 BATCH_SHINGLES = 1 << 22
 
@@ -230,13 +233,15 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
         "k", "node", "n", "alone", F.coalesce("component", "node").alias("component"), apart.alias("apart"))
     members = saved(members, "members")
     mixed = members.groupBy("k").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("k")
-    open_keys = members.join(mixed, "k")
+    before = Window.partitionBy("node").orderBy("k").rowsBetween(-KEYS_BEFORE, -1)
+    open_keys = saved(members.join(mixed, "k").withColumn("before", F.collect_list("k").over(before)), "open")
     x, y = (open_keys.select("k", *(F.col(c).alias(f"{c}_{side}") for c in open_keys.columns if c != "k")) for side in "xy")
     # sets that differ by d link from (100 + PERCENT) / (100 - PERCENT) * d shingles on, counted over both
     agreeing = F.least(F.col("apart_x") - F.col("alone_x"), F.col("apart_y") - F.col("alone_y"))
     room = (F.col("apart_x") + F.col("apart_y") - 2 * agreeing) * (100 + PERCENT) <= (F.col("n_x") + F.col("n_y")) * (100 - PERCENT)
     rest = x.join(y, (x["k"] == y["k"]) & (F.col("component_x") != F.col("component_y")) & (F.col("node_x") < F.col("node_y"))
-                  & close(F.col("n_x"), F.col("n_y")) & F.coalesce(room, F.lit(True))).select(
+                  & close(F.col("n_x"), F.col("n_y")) & F.coalesce(room, F.lit(True))
+                  & ~F.arrays_overlap("before_x", "before_y")).select(
         F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
     links = links.unionByName(_measured(rest, may_link).where("links").select("a", "b"))
 
