@@ -10,12 +10,14 @@ table per name: ``pos_transactions``, ``delivery_receipts``,
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales
-from larder.sources.tables import read_table, spread
+from larder.session import work_folder
+from larder.sources.tables import clustered_write, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -41,7 +43,7 @@ def price_history_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.bronze(spread(read_table(spark, tables_dir, "pos_transactions")))
+    return sales.bronze(read_table(spark, tables_dir, "pos_transactions"))
 
 
 def sales_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def current_costs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.bronze(spread(read_table(spark, tables_dir, "delivery_receipts")))
+    return deliveries.bronze(read_table(spark, tables_dir, "delivery_receipts"))
 
 
 def deliveries_silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def limits_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_bronze_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.bronze(spread(read_table(spark, tables_dir, "replenishment_orders")))
+    return orders.bronze(read_table(spark, tables_dir, "replenishment_orders"))
 
 
 def _order_inputs(spark: SparkSession, tables_dir: str) -> tuple:
@@ -469,27 +471,35 @@ def demand_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2025-03
 
 
 def recommended_order_quantities(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-17") -> DataFrame:
-    """Proposed supplier order lines from stock positions, forecasts and safety limits."""
+    """Proposed supplier order lines from stock positions, expected demand and safety limits."""
     return planning.recommend_orders(
         sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir), limits_of(spark, tables_dir),
-        dt.date.fromisoformat(as_of),
+        current_costs_of(spark, tables_dir), dt.date.fromisoformat(as_of),
     )
 
 
 def stockout_risk_model(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-17") -> DataFrame:
     """Risk per product and store of running out before the next delivery."""
     return planning.stockout_risk(
-        sales_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir),
+        sales.lines(sales_bronze_of(spark, tables_dir)).where("Quantity > 0"),
+        deliveries_bronze_of(spark, tables_dir).where(deliveries.sound()),
         orders.lines(orders_bronze_of(spark, tables_dir)), dt.date.fromisoformat(as_of),
     )
 
 
-def clustered_feed_layout(spark: SparkSession, tables_dir: str, files: int = 16) -> DataFrame:
-    """Key ranges of the files a clustered rewrite of the three feeds' silver tables produces."""
-    sales_part = layout.layout_report("sales", sales_silver_of(spark, tables_dir), files)
-    deliveries_part = layout.layout_report("deliveries", deliveries_silver_of(spark, tables_dir), files)
-    orders_part = layout.layout_report("orders", orders_silver_of(spark, tables_dir), files)
-    return sales_part.unionByName(deliveries_part).unionByName(orders_part)
+def clustered_feed_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites the lines of the three feeds clustered by product and store; returns each file's rows and key range."""
+    feeds = {
+        "sales": sales.lines(sales_bronze_of(spark, tables_dir)),
+        "deliveries": deliveries_bronze_of(spark, tables_dir),
+        "orders": orders.lines(orders_bronze_of(spark, tables_dir)),
+    }
+    reports = []
+    for feed, rows in feeds.items():
+        path = work_folder(spark, f"clustered-{feed}")
+        clustered_write(rows, path, layout.CLUSTER_KEYS)
+        reports.append(layout.layout_report(feed, spark.read.schema(rows.schema).parquet(path)))
+    return reduce(DataFrame.unionByName, reports)
 
 
 # ---------------------------------------------------------------- further datasets

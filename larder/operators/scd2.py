@@ -18,10 +18,9 @@ Rules:
    starts.  Delete rows are removed last, so a delete closes a version and
    opens none; a later insert reopens the key after a gap.
 
-Two physical strategies compute the same result: window functions over a
-hash partitioning by key (cheapest for change logs that fit a few tasks),
-and a skew-proof form that picks winners with a grouped ``max_by`` and finds
-each row's neighbours over a range partitioning of (key, sequence).
+Each key's changes are handled in periods of ``PERIOD``, and only the last state
+and the first start of a period pass on to its neighbours.  So a key with a
+large share of all changes is spread over as many tasks as it has periods.
 """
 
 from __future__ import annotations
@@ -32,11 +31,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.frames import keep_greatest
-from larder.operators.ordered import neighbours_in_parts, range_parts
-from larder.sources.tables import default_parallelism, scan_partitions
 
 START = "__START_AT"
 END = "__END_AT"
+#: Changes of one key within one such period are sorted together.
+PERIOD = "month"
 
 
 def scd2_history(
@@ -46,20 +45,8 @@ def scd2_history(
     is_delete: Column,
     payload: list[str],
     tie_breakers: list[str],
-    strategy: str = "auto",
 ) -> DataFrame:
-    """Version history of ``changes``: ``keys + payload + [__START_AT, __END_AT]``.
-
-    ``strategy``: ``"window"`` runs every step as window functions over one
-    hash partitioning by key (one shuffle, one sort; a key is one task);
-    ``"range"`` picks winners with a grouped ``max_by`` and finds neighbours
-    over a range partitioning of (key, sequence), so a key with a large share
-    of all changes spans several tasks; ``"auto"`` uses ``"range"`` when the
-    change log scans as more partitions than the cluster has cores, that is
-    when it is big enough for one key to overload a task.
-    """
-    if strategy not in ("auto", "window", "range"):
-        raise ValueError(f"unknown strategy {strategy!r}")
+    """Version history of ``changes``: ``keys + payload + [__START_AT, __END_AT]``."""
     not_null = reduce(lambda a, k: a & F.col(k).isNotNull(), keys, F.col(sequence_by).isNotNull())
     rows = changes.where(not_null).select(
         *keys,
@@ -69,48 +56,22 @@ def scd2_history(
         is_delete.alias("_is_delete"),
         F.xxhash64(is_delete, *[F.col(p) for p in payload]).alias("_payload_hash"),
     )
-    if strategy == "auto":
-        parts, cores = scan_partitions(changes), default_parallelism(changes.sparkSession)
-        strategy = "range" if parts is not None and cores is not None and parts > cores else "window"
-    build = _by_range if strategy == "range" else _by_key_window
-    versions = build(rows, keys, sequence_by, payload, tie_breakers)
-    return versions.select(*keys, *payload, F.col(sequence_by).alias(START), END)
-
-
-def _by_key_window(rows: DataFrame, keys: list[str], sequence_by: str, payload: list[str],
-                   tie_breakers: list[str]) -> DataFrame:
-    order = [F.col(sequence_by)] + [F.col(c) for c in tie_breakers] + [F.col("_payload_hash")]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    # 2. the last row of each (key, sequence) run wins.
-    nxt = F.lead(sequence_by).over(w)
-    winners = rows.withColumn("_next_seq", nxt).where(
-        F.col("_next_seq").isNull() | (F.col("_next_seq") != F.col(sequence_by))
-    )
-    # 3. drop rows equal to the previous one in delete status and payload.
-    compared = ["_is_delete"] + payload
-    same_as_prev = reduce(
-        lambda a, c: a & F.col(c).eqNullSafe(F.lag(c).over(w)), compared, F.lag(sequence_by).over(w).isNotNull()
-    )
-    changed = winners.withColumn("_same", same_as_prev).where(~F.col("_same"))
-    # 4. each remaining row opens a version; deletes only close one.
-    return changed.withColumn(END, F.lead(sequence_by).over(w)).where(~F.col("_is_delete"))
-
-
-def _by_range(rows: DataFrame, keys: list[str], sequence_by: str, payload: list[str],
-              tie_breakers: list[str]) -> DataFrame:
+    part = [*keys, "_period"]
+    within, across = Window.partitionBy(*part).orderBy(sequence_by), Window.partitionBy(*keys).orderBy("_period")
+    state = F.struct("_is_delete", *payload)
     # 2. one winner per (key, sequence), combined map-side.
-    winners = keep_greatest(rows, keys + [sequence_by], tie_breakers + ["_payload_hash"])
-    # 3. drop rows equal to the previous one; neighbours come from a range partitioning of
-    #    (key, sequence), so a key with very many changes spans several tasks.
-    order = [F.col(sequence_by)]
-    compared = ["_is_delete"] + payload
-    ranged = range_parts(winners, keys, order)
-    with_prev = neighbours_in_parts(ranged, keys, order, compared, [])
-    same_as_prev = reduce(lambda a, c: a & F.col(c).eqNullSafe(F.col(f"_prev_{c}")), compared, F.col("_has_prev"))
-    changed = with_prev.where(~same_as_prev).select(*ranged.columns)
+    winners = keep_greatest(rows, [*keys, sequence_by], [*tie_breakers, "_payload_hash"]).select(
+        *keys, sequence_by, *payload, "_is_delete", F.date_trunc(PERIOD, sequence_by).alias("_period"))
+    # 3. drop rows equal to the previous one, which may stand in an earlier period.
+    before = winners.groupBy(*part).agg(F.max_by(state, sequence_by).alias("_last")).select(
+        *part, F.lag("_last").over(across).alias("_before"))
+    changed = winners.join(before, part).withColumn("_previous", F.coalesce(F.lag(state).over(within), "_before")).where(
+        ~F.col("_previous").eqNullSafe(state)).drop("_previous", "_before")
     # 4. each remaining row opens a version; deletes only close one.
-    with_next = neighbours_in_parts(changed, keys, order, [], [sequence_by])
-    return with_next.withColumn(END, F.col(f"_next_{sequence_by}")).where(~F.col("_is_delete"))
+    after = changed.groupBy(*part).agg(F.min(sequence_by).alias("_first")).select(
+        *part, F.lead("_first").over(across).alias("_after"))
+    versions = changed.join(after, part).withColumn(END, F.coalesce(F.lead(sequence_by).over(within), "_after"))
+    return versions.where(~F.col("_is_delete")).select(*keys, *payload, F.col(sequence_by).alias(START), END)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -53,10 +53,15 @@ def payment_method_mix(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _sent_once(silver: DataFrame) -> DataFrame:
+    """Distinct lines whatever file they came in, so that a basket sent again counts once."""
+    return silver.drop("LoadTimestamp", "SourceFileName", "ProcessingDate").distinct()
+
+
 def _baskets(silver: DataFrame) -> DataFrame:
     """One row per distinct basket (resent rows collapsed) with lines, units and value."""
     return (
-        silver.distinct()
+        _sent_once(silver)
         .groupBy("TransactionDate", "StoreID", "TransactionID")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -92,7 +97,7 @@ def basket_value_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
     ``percentile_approx`` keeps a mergeable quantile summary per store, so
     the work is combined map-side; its rank error is about n / accuracy.
     """
-    per_basket = silver.distinct().groupBy("StoreID", "TransactionID").agg(F.sum("TotalAmount").alias("value"))
+    per_basket = _sent_once(silver).groupBy("StoreID", "TransactionID").agg(F.sum("TotalAmount").alias("value"))
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     agg = per_basket.groupBy("StoreID").agg(F.count(F.lit(1)).alias("baskets"), q.alias("_q"))
     return agg.select(

@@ -3,18 +3,18 @@
 Baskets are the distinct products of each distinct transaction (quantities
 ignored, resent baskets collapsed).  Frequent sets are found level by level
 (Apriori): only products frequent on their own are paired, and only triples
-whose three pairs are all frequent are counted.  Candidate generation is a
-per-basket array expression, and every count is a grouped aggregate that
-combines map-side, so no step gathers more than one basket in a row.
+whose three pairs are all frequent are counted.  Candidates are rows of a join
+on the transaction, and every count is a grouped aggregate that combines
+map-side, so no row grows with the size of a basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.components import connected_components
-from larder.session import checkpoint_root
+from larder.session import saved
 
 
 def basket_items(silver: DataFrame) -> DataFrame:
@@ -23,59 +23,17 @@ def basket_items(silver: DataFrame) -> DataFrame:
         "TransactionID", "ProductID").distinct()
 
 
-def _reusable(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
-
-    The basket items feed the basket count, the single-item counts and the
-    candidate generation; a checkpoint lets all three read them once computed
-    instead of re-running the sales validation each time.
-    """
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return df
-    try:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    except Exception:  # sessions without a SparkContext manage the checkpoint folder themselves
-        pass
-    return df.checkpoint()
-
-
 def _threshold(items: DataFrame, min_support: float) -> tuple[int, float]:
     """Number of baskets and the minimum basket count for a frequent set (one scalar job)."""
     n = items.select(F.count_distinct("TransactionID")).first()[0]
     return n, min_support * n
 
 
-def _basket_arrays(items: DataFrame, keep: DataFrame) -> DataFrame:
-    """Each basket's kept products as a sorted array."""
+def _pairs(items: DataFrame, keep: DataFrame) -> DataFrame:
+    """(TransactionID, a, b) for each two kept products of a basket, a before b."""
     kept = items.join(keep, "ProductID", "left_semi")
-    return kept.groupBy("TransactionID").agg(F.array_sort(F.collect_list("ProductID")).alias("items"))
-
-
-def _pairs_of(items: Column) -> Column:
-    """All (a, b) with a before b in a sorted array."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(F.slice(items, i + 1, F.greatest(n - i, F.lit(1))),
-                              lambda y: F.struct(F.element_at(items, i).alias("a"), y.alias("b"))),
-    ))
-
-
-def _triples_of(items: Column) -> Column:
-    """All (a, b, c) in array order from a sorted array."""
-    n = F.size(items)
-    return F.flatten(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-        lambda i: F.transform(
-            F.sequence(i + 1, F.greatest(n - 1, i + 1)),
-            lambda j: F.transform(
-                F.slice(items, j + 1, F.greatest(n - j, F.lit(1))),
-                lambda z: F.struct(F.element_at(items, i).alias("a"), F.element_at(items, j).alias("b"),
-                                   z.alias("c")),
-            ),
-        ),
-    )))
+    a, b = (kept.select("TransactionID", F.col("ProductID").alias(name)) for name in "ab")
+    return a.join(b, "TransactionID").where("a < b")
 
 
 def frequent_items(items: DataFrame, min_count: float) -> DataFrame:
@@ -83,27 +41,24 @@ def frequent_items(items: DataFrame, min_count: float) -> DataFrame:
 
 
 def frequent_pairs(items: DataFrame, singles: DataFrame, min_count: float) -> DataFrame:
-    arrays = _basket_arrays(items, singles.select("ProductID")).where(F.size("items") >= 2)
-    pairs = arrays.select(F.explode(_pairs_of(F.col("items"))).alias("p")).select("p.a", "p.b")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_count)
+    return _pairs(items, singles.select("ProductID")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")).where(
+        F.col("together") >= min_count)
 
 
 def frequent_triples(items: DataFrame, pairs: DataFrame, min_count: float) -> DataFrame:
-    in_pairs = pairs.select(F.col("a").alias("ProductID")).union(pairs.select(F.col("b").alias("ProductID"))).distinct()
-    arrays = _basket_arrays(items, in_pairs).where(F.size("items") >= 3)
-    triples = arrays.select(F.explode(_triples_of(F.col("items"))).alias("t")).select("t.a", "t.b", "t.c")
-    ab = pairs.select("a", "b")
-    ac = pairs.select(F.col("a"), F.col("b").alias("c"))
+    """Triples grown from a basket's frequent pairs with the same first product."""
+    in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("ProductID")).distinct()
+    ab = _pairs(items, in_pairs).join(pairs, ["a", "b"], "left_semi")
+    ac = ab.select("TransactionID", "a", F.col("b").alias("c"))
     bc = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    candidates = triples.join(ab, ["a", "b"], "left_semi").join(ac, ["a", "c"], "left_semi").join(
-        bc, ["b", "c"], "left_semi")
+    candidates = ab.join(ac, ["TransactionID", "a"]).where("b < c").join(bc, ["b", "c"], "left_semi")
     return candidates.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("baskets")).where(
         F.col("baskets") >= min_count)
 
 
 def item_pairs(silver: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Frequent product pairs with support, confidence both ways and lift."""
-    items = _reusable(basket_items(silver))
+    items = saved(basket_items(silver), "items")
     n, min_count = _threshold(items, min_support)
     singles = frequent_items(items, min_count)
     pairs = frequent_pairs(items, singles, min_count)
@@ -124,7 +79,7 @@ def itemsets(silver: DataFrame, min_support: float = 0.002, max_size: int = 3) -
     """All frequent product sets of 1 to ``max_size`` (at most 3) items."""
     if not 1 <= max_size <= 3:
         raise ValueError("max_size must be 1, 2 or 3")
-    items = _reusable(basket_items(silver))
+    items = saved(basket_items(silver), "items")
     n, min_count = _threshold(items, min_support)
     total = F.lit(float(n))
     singles = frequent_items(items, min_count)

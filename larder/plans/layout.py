@@ -1,9 +1,8 @@
 """Clustered layout of feed tables for fast key lookups.
 
-``clustered_layout`` range-partitions rows on (ProductID, StoreID) and sorts
-each output file, so a file covers a narrow key range and Parquet min/max
-statistics let a lookup of one product and store skip nearly every file and
-row group.  ``layout_report`` describes the files such a write produces.
+A table written by :func:`larder.sources.tables.clustered_write` keeps a narrow
+range of (ProductID, StoreID) in each file, so Parquet min/max statistics let a
+lookup of one product and store skip nearly every file and row group.
 """
 
 from __future__ import annotations
@@ -14,18 +13,12 @@ from pyspark.sql import functions as F
 CLUSTER_KEYS = ["ProductID", "StoreID"]
 
 
-def clustered_layout(df: DataFrame, files: int = 16, keys: list[str] = CLUSTER_KEYS) -> DataFrame:
-    """Rows range-partitioned and sorted on ``keys``; write the result to get the layout."""
-    return df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-
-
-def layout_report(feed: str, df: DataFrame, files: int = 16, keys: list[str] = CLUSTER_KEYS) -> DataFrame:
-    """Per output file of a clustered write: row count and the key range it covers."""
-    laid = clustered_layout(df.select(*keys), files, keys).withColumn("file_index", F.spark_partition_id())
-    return laid.groupBy("file_index").agg(
+def layout_report(feed: str, table: DataFrame, keys: list[str] = CLUSTER_KEYS) -> DataFrame:
+    """Per file of a stored table: row count and the key range it covers."""
+    return table.groupBy(F.col("_metadata.file_name").alias("file")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.min(F.struct(*keys)).alias("_lo"), F.max(F.struct(*keys)).alias("_hi"),
         F.count_distinct(keys[0]).cast("long").alias("products"),
-    ).select(F.lit(feed).alias("feed"), "file_index", "rows", "products",
+    ).select(F.lit(feed).alias("feed"), "file", "rows", "products",
              *[F.col(f"_lo.{k}").alias(f"min_{k}") for k in keys],
              *[F.col(f"_hi.{k}").alias(f"max_{k}") for k in keys])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import parse_strict_date
@@ -47,49 +47,56 @@ def forecast_demand(sales_silver: DataFrame, cutoff: dt.date = dt.date(2025, 3,
                           F.greatest(F.col("level"), F.lit(0.0)).alias("predicted_units"))
 
 
-def stock_positions(sales_silver: DataFrame, deliveries_silver: DataFrame, as_of: dt.date) -> DataFrame:
-    """Net delivered minus sold units per product and store up to ``as_of`` (opening stock unknown, 0)."""
-    day = F.lit(as_of)
-    moves = deliveries_silver.select(
-        "ProductID", "StoreID", parse_strict_date(F.col("ShipmentDate")).alias("day"),
-        F.col("QuantityShipped").cast("double").alias("q")).unionByName(
-        sales_silver.select("ProductID", "StoreID", F.col("TransactionDate").alias("day"),
-                            (-F.col("Quantity")).cast("double").alias("q")))
-    return moves.where(F.col("day") <= day).groupBy("ProductID", "StoreID").agg(F.sum("q").alias("position"))
+def _demand(day: Column, units: Column, as_of: dt.date, window_days: int) -> list[Column]:
+    """Aggregates over daily units: expected units a day (``daily``) and their standard deviation (``sd``).
 
+    A day sells with the frequency of the last ``window_days`` days, and then
+    the median of the days with sales.  So a product that sells every third day
+    has a demand, and an absurd till quantity doesn't move it.
+    """
+    recent = F.when((day <= F.lit(as_of)) & (day > F.date_sub(F.lit(as_of), window_days)) & (units > 0), units.cast("double"))
+    q, often = F.percentile_approx(recent, [0.16, 0.5, 0.84], 1000), F.count(recent) / window_days
+    squares = often * (F.pow(q[1], F.lit(2)) + F.pow((q[2] - q[0]) / 2, F.lit(2)))
+    return [F.coalesce(often * q[1], F.lit(0.0)).alias("daily"),
+            F.coalesce(F.sqrt(F.greatest(squares - F.pow(often * q[1], F.lit(2)), F.lit(0.0))), F.lit(0.0)).alias("sd")]
+
+
+def _movements(sales: DataFrame, deliveries: DataFrame, as_of: dt.date) -> DataFrame:
+    """Units sold and received per product, store and day up to ``as_of``."""
+    received = deliveries.groupBy("ProductID", "StoreID", parse_strict_date(F.col("ShipmentDate")).alias("day")).agg(
+        F.sum("QuantityShipped").cast("double").alias("received"))
+    return daily_units(sales).withColumnRenamed("units", "sold").unionByName(received, allowMissingColumns=True).where(
+        F.col("day") <= F.lit(as_of)).fillna(0.0, ["sold", "received"])
 
-def recommend_orders(sales_silver: DataFrame, deliveries_silver: DataFrame, limits: DataFrame,
+
+def recommend_orders(sales_silver: DataFrame, deliveries_silver: DataFrame, limits: DataFrame, costs: DataFrame,
                      as_of: dt.date = dt.date(2025, 3, 17), lead_days: int = 7, review_days: int = 7,
-                     cap_factor: int = 3) -> DataFrame:
-    """Supplier order lines that bring each pair back to its target stock.
+                     cap_factor: int = 3, window_days: int = 28) -> DataFrame:
+    """Supplier order lines that bring every selling product and store back to its target stock.
 
-    Forecast demand covers the lead time plus the review period; the target
+    Expected demand covers the lead time plus the review period; the target
     adds the store's safety limit.  The quantity is the shortfall against the
-    current position, rounded up and capped at ``cap_factor`` times the
-    limit so that the order checks accept it.  The supplier is the one that
-    last delivered the product to the store.
+    units delivered and not yet sold, rounded up and capped at ``cap_factor``
+    times the limit so that the order checks accept it.  Supplier and cost are
+    the product's current ones; a product without a supplier can't be ordered.
     """
-    horizon = lead_days + review_days
-    fc = forecast_demand(sales_silver, as_of + dt.timedelta(days=1), horizon)
-    demand = fc.groupBy("ProductID", "StoreID").agg(F.sum("predicted_units").alias("demand"))
-    position = stock_positions(sales_silver, deliveries_silver, as_of)
-    w = Window.partitionBy("ProductID", "StoreID").orderBy(F.col("LoadTimestamp").desc(), F.col("SupplierID"))
-    last_supplier = deliveries_silver.select("ProductID", "StoreID", "SupplierID", "LoadTimestamp").withColumn(
-        "_r", F.row_number().over(w)).where(F.col("_r") == 1).select("ProductID", "StoreID", "SupplierID")
-    df = demand.join(position, ["ProductID", "StoreID"], "left").join(limits, ["ProductID", "StoreID"], "left").join(
-        last_supplier, ["ProductID", "StoreID"], "left")
+    moves = _movements(sales_silver, deliveries_silver, as_of)
+    stock = F.greatest(F.sum("received") - F.sum("sold"), F.lit(0.0)).alias("stock")
+    pairs = moves.groupBy("ProductID", "StoreID").agg(stock, *_demand(F.col("day"), F.col("sold"), as_of, window_days)).where("daily > 0")
+    df = pairs.join(costs.select("ProductID", "SupplierID", "SupplierPrice"), "ProductID").join(
+        limits, ["ProductID", "StoreID"], "left")
+    demand, stock = F.col("daily") * (lead_days + review_days), F.col("stock")
     safety = F.coalesce(F.col("ThresholdQuantity").cast("double"), F.lit(0.0))
-    stock = F.coalesce(F.col("position"), F.lit(0.0))
-    shortfall = F.ceil(F.col("demand") + safety - F.greatest(stock, F.lit(0.0)))
-    qty = F.when(F.col("ThresholdQuantity").isNotNull(),
-                 F.least(shortfall, F.col("ThresholdQuantity") * cap_factor)).otherwise(shortfall)
+    shortfall = F.ceil(F.round(demand + safety - stock, 6)).cast("long")
+    quantity = F.least(shortfall, F.col("ThresholdQuantity").cast("long") * cap_factor)
     priority = (F.when(stock <= 0, F.lit("HIGH"))
-                .when(stock < safety + F.col("demand") / 2, F.lit("MEDIUM")).otherwise(F.lit("LOW")))
+                .when(stock < safety + demand / 2, F.lit("MEDIUM")).otherwise(F.lit("LOW")))
     return df.select(
         F.lit(as_of).alias("OrderDate"), "ProductID", "StoreID", "SupplierID",
         F.date_add(F.lit(as_of), lead_days).alias("ExpectedDeliveryDate"),
-        F.round("demand", 2).alias("ForecastedDemand"), stock.alias("CurrentStock"),
-        F.col("ThresholdQuantity").alias("SafetyStock"), qty.cast("int").alias("RecommendedQuantity"),
+        F.round(demand, 2).alias("ForecastedDemand"), stock.alias("CurrentStock"),
+        F.col("ThresholdQuantity").alias("SafetyStock"), quantity.alias("RecommendedQuantity"),
+        F.col("SupplierPrice").alias("UnitCost"), (quantity * F.col("SupplierPrice")).alias("TotalCost"),
         priority.alias("Priority"),
     ).where(F.col("RecommendedQuantity") > 0)
 
@@ -99,42 +106,37 @@ def _normal_cdf(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-1.702 * z))
 
 
-def stockout_risk(sales_silver: DataFrame, deliveries_silver: DataFrame, order_lines: DataFrame,
+def stockout_risk(sales: DataFrame, deliveries: DataFrame, order_lines: DataFrame,
                   as_of: dt.date = dt.date(2025, 3, 17), window_days: int = 28) -> DataFrame:
-    """Risk that each product and store runs out before its next delivery.
-
-    Demand per day is described by the median and the spread (mean absolute
-    deviation from the median, x1.25) of the last ``window_days`` days.  The
-    next delivery is the earliest expected delivery of a pending order line
-    after ``as_of``, else the pair's median gap between deliveries.  Risk is
-    the chance that demand until then exceeds the current position.
+    """Risk that each selling product and store runs out before its next delivery.
+
+    The position is the stock that the latest order up to ``as_of`` states,
+    plus deliveries and less sales since then; without such an order it is all
+    deliveries less all sales.  The next delivery is the earliest expected one
+    of an order placed by ``as_of``, else it comes after the pair's mean gap
+    between deliveries.  Risk is the chance that demand until then exceeds the
+    position.
     """
-    cut = F.lit(as_of)
-    daily = daily_units(sales_silver).where(F.col("day") <= cut)
-    pairs = daily.select("ProductID", "StoreID").distinct()
-    recent = _spread(pairs, F.date_sub(cut, window_days - 1), cut).join(
-        daily, ["ProductID", "StoreID", "day"], "left").fillna(0.0, ["units"])
-    med = recent.groupBy("ProductID", "StoreID").agg(F.percentile_approx("units", 0.5, 10000).alias("med"))
-    spread = recent.join(med, ["ProductID", "StoreID"]).groupBy("ProductID", "StoreID", "med").agg(
-        (F.avg(F.abs(F.col("units") - F.col("med"))) * 1.25).alias("sd"))
-    pending = order_lines.where(F.col("ExpectedDeliveryDate") > cut).groupBy("ProductID", "StoreID").agg(
-        F.min("ExpectedDeliveryDate").alias("next_delivery"))
-    shipped = deliveries_silver.select("ProductID", "StoreID", parse_strict_date(F.col("ShipmentDate")).alias("d")).where(
-        F.col("d").isNotNull() & (F.col("d") <= cut)).distinct()
-    gw = Window.partitionBy("ProductID", "StoreID").orderBy("d")
-    gaps = shipped.withColumn("gap", F.datediff("d", F.lag("d").over(gw))).groupBy("ProductID", "StoreID").agg(
-        F.percentile_approx("gap", 0.5).alias("typical_gap"))
-    position = stock_positions(sales_silver, deliveries_silver, as_of)
-    df = spread.join(position, ["ProductID", "StoreID"], "left").join(pending, ["ProductID", "StoreID"], "left").join(
-        gaps, ["ProductID", "StoreID"], "left")
-    days = F.greatest(F.coalesce(F.datediff("next_delivery", cut), F.col("typical_gap"), F.lit(7)), F.lit(1))
-    stock = F.coalesce(F.col("position"), F.lit(0.0))
-    mu = F.col("med") * days
-    sigma = F.greatest(F.col("sd") * F.sqrt(days), F.lit(1e-6))
-    risk = F.when(stock <= 0, F.lit(1.0)).otherwise(_normal_cdf((mu - stock) / sigma))
+    cut, pair = F.lit(as_of), ["ProductID", "StoreID"]
+    placed = order_lines.where(F.col("OrderDate") <= cut)
+    counted = F.when(F.col("StoreInventory.CurrentStock") >= 0, F.struct("OrderDate", "GeneratedDateTime", F.col("StoreInventory.CurrentStock").alias("stock")))
+    known = placed.groupBy(*pair).agg(
+        F.max(counted).alias("counted"),
+        F.min(F.when(F.col("ExpectedDeliveryDate") > cut, F.col("ExpectedDeliveryDate"))).alias("next_delivery"))
+    since = F.col("counted").isNull() | (F.col("day") > F.col("counted.OrderDate"))
+    came = F.when(F.col("received") > 0, F.col("day"))
+    df = _movements(sales, deliveries, as_of).join(known, pair, "left").groupBy(*pair).agg(
+        (F.coalesce(F.max("counted.stock"), F.lit(0)) + F.sum(F.when(since, F.col("received") - F.col("sold")).otherwise(0.0))).alias("stock"),
+        F.max("next_delivery").alias("next_delivery"),
+        (F.datediff(F.max(came), F.min(came)) / F.nullif(F.count_distinct(came) - 1, F.lit(0))).alias("gap"),
+        F.sum("sold").alias("sold"), *_demand(F.col("day"), F.col("sold"), as_of, window_days)).where("sold > 0")
+    days = F.greatest(F.coalesce(F.datediff("next_delivery", cut), F.ceil("gap"), F.lit(7)), F.lit(1))
+    stock = F.col("stock")
+    risk = F.when(stock <= 0, F.lit(1.0)).otherwise(
+        _normal_cdf((F.col("daily") * days - stock) / F.greatest(F.col("sd") * F.sqrt(days), F.lit(1e-6))))
     return df.select(
-        "ProductID", "StoreID", F.lit(as_of).alias("as_of"), stock.alias("position"),
-        F.col("med").cast("double").alias("daily_demand"), days.cast("int").alias("days_to_delivery"),
+        *pair, cut.alias("as_of"), stock.alias("position"),
+        F.col("daily").alias("daily_demand"), days.cast("int").alias("days_to_delivery"),
         "next_delivery", F.round(risk, 4).alias("stockout_risk"),
         F.when(risk >= 0.5, F.lit("HIGH")).when(risk >= 0.2, F.lit("MEDIUM")).otherwise(F.lit("LOW")).alias("band"),
     )

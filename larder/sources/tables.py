@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows at which a clustered write starts a new file.
+ROWS_PER_FILE = 5_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -10,37 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has cores.
-
-    A small table stored as one file with one row group scans as a single
-    task, which then does all per-row work (JSON parsing, exploding) alone.
-    Such an input is redistributed round-robin; an input that already scans
-    as enough partitions - any large table - is returned unchanged, with no
-    shuffle.
-    """
-    parts, parallelism = scan_partitions(df), default_parallelism(df.sparkSession)
-    if parts is not None and parallelism is not None and parts < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def scan_partitions(df: DataFrame) -> int | None:
-    """Partitions the plan produces before any shuffle; None where the session gives no RDD access."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) raise various errors here
-        return None
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """Cores available to the session; None where the session has no SparkContext."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a SparkContext (Spark Connect)
-        return None
-
-
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Append to a table partitioned by ``by`` (usually a business date)."""
     df.write.mode("append").partitionBy(*by).parquet(path)
@@ -65,17 +38,13 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partition_by: list[str] | None = None,
-                    files: int | None = None, mode: str = "append") -> None:
+def clustered_write(df: DataFrame, path: str, cluster_by: list[str], mode: str = "append") -> None:
     """Write so that rows with nearby ``cluster_by`` keys share files.
 
     Rows are range-partitioned on the cluster keys and sorted inside each
     file, which tightens Parquet min/max statistics and lets key lookups skip
-    most row groups.
+    most files and row groups.  Spark merges small ranges, files end at
+    ``ROWS_PER_FILE`` rows, and a very common key is split by a hash of its rows.
     """
-    ordered = df.repartitionByRange(files, *cluster_by) if files else df.repartitionByRange(*cluster_by)
-    ordered = ordered.sortWithinPartitions(*(partition_by or []), *cluster_by)
-    writer = ordered.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    ordered = df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns)).sortWithinPartitions(*cluster_by)
+    ordered.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)

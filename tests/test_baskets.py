@@ -57,6 +57,13 @@ def test_itemsets_match_brute_force(data, min_support):
                 assert got[sub] >= count
 
 
+def test_one_very_large_basket(spark):
+    large = [("BIG", f"P{i:04d}") for i in range(2000)]
+    small = [(f"T{t}", f"P{p:04d}") for t in range(6) for p in (1, 2, 3)]
+    got = {tuple(r["items"]): r.baskets for r in baskets.itemsets(spark.createDataFrame(large + small, SILVER), 0.9).collect()}
+    assert got == {c: 7 for n in (1, 2, 3) for c in itertools.combinations(("P0001", "P0002", "P0003"), n)}
+
+
 def test_connected_groups_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "g"), ("g", "h"), ("h", "f"), ("c", "x")]
     got = {r.node: (r.group_id, r.group_size) for r in

@@ -154,7 +154,7 @@ def test_delivery_cost_vs_history(spark, odd):
 
 
 def test_basket_size_stats(spark, odd, sales_silver):
-    s = sales_silver.drop_duplicates()
+    s = sales_silver.drop(columns=["LoadTimestamp", "SourceFileName", "ProcessingDate"]).drop_duplicates()
     per = s.groupby(["TransactionDate", "StoreID", "TransactionID"]).agg(
         lines=("TransactionID", "size"), units=("Quantity", "sum"), value=("TotalAmount", "sum")).reset_index()
     expected = per.groupby(["TransactionDate", "StoreID"]).agg(

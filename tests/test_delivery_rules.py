@@ -1,6 +1,8 @@
 import pytest
 
 from larder.plans import deliveries
+from larder.streaming.common import read_back
+from larder.streaming.feeds import DELIVERIES, FeedTables, process_batch
 from tests.helpers import ARRIVED, costs, products
 
 RAW = ("ReceiptID string, ShipmentDate string, StoreID string, SupplierID string, ProductID string, "
@@ -72,3 +74,19 @@ def test_dash_date_stays_in_valid_metrics(spark):
     silver = deliveries.silver(bronze, cat, cost)
     m = deliveries.feed_metrics(silver, deliveries.quarantine(bronze, cat, cost)).collect()
     assert [(r.ShipmentDateCategory, r.ValidRecords) for r in m] == [("-", 1)]
+
+
+def test_incremental_tables_keep_every_kind_of_date(spark, scratch_dir):
+    tables = FeedTables(scratch_dir)
+    rows = [row(rid=f"R{i}", day=day) for i, day in enumerate(["", "-", "2025-01-04", None, "", "2025-01-04"])]
+    known = {"products": products(spark, ["P1"]), "costs": costs(spark, [("P1", "SUP1", 1.0)])}
+    for batch_id, part in enumerate((rows[:4], rows[4:])):
+        process_batch(spark, DELIVERIES, tables, spark.createDataFrame(part, RAW), batch_id, lambda: known)
+    bronze = deliveries.bronze(spark.createDataFrame(rows, RAW))
+    silver = deliveries.silver(bronze, known["products"], known["costs"])
+    quarantine = deliveries.quarantine(bronze, known["products"], known["costs"])
+    expected = {"bronze": bronze, "silver": silver, "quarantine": quarantine, "gold": deliveries.gold(silver)}
+    for name, batch in expected.items():
+        stored = read_back(spark, getattr(tables, name), batch.schema)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, batch.collect())), name
+    assert "" in {r.ShipmentDate for r in expected["gold"].collect()}

@@ -1,11 +1,8 @@
 import datetime as dt
 import random
 
-import pytest
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from larder.plans import master
 
@@ -22,19 +19,18 @@ def change(pid, day, name="n", flag=None, batch=0, sheet="s"):
             dt.date(2025, 1, 1), T0 + dt.timedelta(hours=batch))
 
 
-def history(spark, rows, strategy="window"):
+def history(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
-    out = master.product_history(df, strategy).select("ProductID", "ProductName", "__START_AT", "__END_AT").collect()
+    out = master.product_history(df).select("ProductID", "ProductName", "__START_AT", "__END_AT").collect()
     return sorted(((r[0], r[1], r[2].day, r[3].day if r[3] else None) for r in out), key=lambda t: (t[0], t[2]))
 
 
-@pytest.mark.parametrize("strategy", ["window", "range"])
-def test_insert_update_delete_reinsert_and_late_update(spark, strategy):
+def test_insert_update_delete_reinsert_and_late_update(spark):
     rows = [
         change("P1", 1, "a"), change("P1", 3, "b"), change("P1", 5, "b", "true"), change("P1", 7, "c"),
         change("P1", 2, "late", batch=1),
     ]
-    assert history(spark, rows, strategy) == [
+    assert history(spark, rows) == [
         ("P1", "a", 1, 2), ("P1", "late", 2, 3), ("P1", "b", 3, 5), ("P1", "c", 7, None),
     ]
 
@@ -97,7 +93,6 @@ def test_matches_brute_force_and_laws(spark, changes):
     random.Random(7).shuffle(rows)
     got = history(spark, rows)
     assert got == brute_force(rows)
-    assert history(spark, rows, "range") == got
     for pid in {g[0] for g in got}:
         versions = sorted((g for g in got if g[0] == pid), key=lambda t: t[2])
         assert sum(1 for v in versions if v[3] is None) <= 1
@@ -122,23 +117,16 @@ def test_cost_history_switch_retires_old_supplier(spark):
     assert [(s.old_supplier, s.new_supplier) for s in switches] == [("S1", "S2")]
 
 
-def test_strategies_agree_on_a_hot_key_spread_over_partitions(spark):
-    import datetime as _dt
-
-    from larder.operators.ordered import with_neighbours
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    base = _dt.date(2020, 1, 1)
-    rows = [("HOT", f"n{i % 3}", "C1", "D1", None, "EA", base + _dt.timedelta(days=i),
-             "true" if i % 17 == 0 else None, "f", "s", base, T0) for i in range(400)]
+def test_versions_cross_periods(spark):
+    base = dt.date(2020, 1, 1)
+    days = [i for i in range(0, 1500) if i % 400 < 300]
+    state = lambda i: (f"n{i // 45 % 3}", i // 45 % 7 == 3)  # the same for 45 days, so that months begin without a change
+    rows = [("HOT", state(i)[0], "C1", "D1", None, "EA", base + dt.timedelta(days=i),
+             "true" if state(i)[1] else None, "f", "s", base, T0) for i in days]
     rows += [(f"P{i}", "x", "C1", "D1", None, "EA", base, None, "f", "s", base, T0) for i in range(50)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    by_window = master.product_history(df, "window")
-    by_range = master.product_history(df, "range")
-    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_range.collect()))
-    hot = df.where(F.col("ProductID") == "HOT").select("ProductID", "StartDate")
-    spread = with_neighbours(hot, ["ProductID"], [F.col("StartDate")], ["StartDate"], [], partitions=6)
-    w = Window.partitionBy("ProductID").orderBy("StartDate")
-    expected = hot.select("*", F.lag("StartDate").over(w).alias("_prev_StartDate"))
-    assert sorted(map(tuple, spread.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    changes = [i for i, before in zip(days, [None, *days]) if before is None or state(i) != state(before)]
+    expected = [(state(i)[0], base + dt.timedelta(days=i), base + dt.timedelta(days=end) if end else None)
+                for i, end in zip(changes, [*changes[1:], None]) if not state(i)[1]]
+    got = master.product_history(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.ProductName, r["__START_AT"], r["__END_AT"]) for r in got if r.ProductID == "HOT") == sorted(expected)
+    assert sum(r.ProductID != "HOT" and r["__END_AT"] is None for r in got) == 50
