@@ -129,7 +129,8 @@ def stockout_risk(sales: DataFrame, deliveries: DataFrame, order_lines: DataFram
         (F.coalesce(F.max("counted.stock"), F.lit(0)) + F.sum(F.when(since, F.col("received") - F.col("sold")).otherwise(0.0))).alias("stock"),
         F.max("next_delivery").alias("next_delivery"),
         (F.datediff(F.max(came), F.min(came)) / F.nullif(F.count_distinct(came) - 1, F.lit(0))).alias("gap"),
-        F.sum("sold").alias("sold"), *_demand(F.col("day"), F.col("sold"), as_of, window_days)).where("sold > 0")
+        F.sum("sold").alias("sold"), *_demand(F.col("day"), F.col("sold"), as_of, window_days)).where(
+            "sold > 0 and ProductID is not null and StoreID is not null")
     days = F.greatest(F.coalesce(F.datediff("next_delivery", cut), F.ceil("gap"), F.lit(7)), F.lit(1))
     stock = F.col("stock")
     risk = F.when(stock <= 0, F.lit(1.0)).otherwise(

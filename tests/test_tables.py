@@ -16,8 +16,12 @@ def test_append_then_replace_only_present_partitions(spark, scratch_dir):
 def test_clustered_write_gives_files_disjoint_key_ranges(spark, scratch_dir):
     path = f"{scratch_dir}/c"
     rows = [(f"P{p:03d}", f"S{s}") for p in range(40) for s in range(4)]
-    clustered_write(spark.createDataFrame(rows, "ProductID string, StoreID string"), path,
-                    ["ProductID", "StoreID"], files=4)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"  # would join ranges as small as these
+    spark.conf.set(merge, "false")
+    try:
+        clustered_write(spark.createDataFrame(rows, "ProductID string, StoreID string"), path, ["ProductID", "StoreID"])
+    finally:
+        spark.conf.unset(merge)
     per_file = (spark.read.parquet(path).withColumn("f", F.input_file_name()).groupBy("f")
                 .agg(F.min("ProductID").alias("lo"), F.max("ProductID").alias("hi")).orderBy("lo").collect())
     assert len(per_file) == 4
