@@ -3,10 +3,16 @@
 The canonical form has no case, punctuation, copyright lines or differences of
 spelling.  Its digest is looked up in a table of known texts; all steps are
 built-in Spark expressions.
+
+Whole texts are known, with and without their titles, of 0BSD, Apache 2.0,
+Artistic 1.0 (Perl), BSD (2 and 3 clauses), CC0 1.0, GFDL 1.2 and 1.3, GPL 1 to
+3, ISC, LGPL 2 to 3, MIT, and MPL 1.1 and 2.0.  Other licences are found only by
+the notices below.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +56,21 @@ def _digests(text: Column) -> Column:
         F.md5(F.concat_ws(" ", own).cast("binary")).alias("whole"), F.transform(own, lambda x: F.md5(x.cast("binary"))).alias("lines")))[0]
 
 
+def _with_and_without_title(text: str) -> list[str]:
+    """A text, and what is left of it after each of the headings that it begins with."""
+    parts = re.split(r"\n\s*\n", text.strip())
+    headings = next((i for i, part in enumerate(parts) if len(part) > 200 or re.search(r"[.:,;]\s*$", part)), 0)
+    return ["\n\n".join(parts[i:]) for i in range(headings + 1)]
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """(licence, text) of the licences beside this module and of the notices; SPDX names."""
+    """(licence, text) of the licences beside this module and of the notices; SPDX names.
+
+    A file is named by its licence, and by the wording after a plus sign if there are several.
+    """
     folder = Path(__file__).parent / "licence_texts"
-    return [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(folder.glob("*.txt"))] + list(NOTICES)
+    return [(p.stem.split("+")[0], text) for p in sorted(folder.glob("*.txt"))
+            for text in _with_and_without_title(p.read_text(encoding="utf-8"))] + list(NOTICES)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
