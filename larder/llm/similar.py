@@ -160,7 +160,7 @@ def _gather(table: pa.Table, frequent: int) -> pa.Table:
         alone = n - np.diff(ends)  # shingles that no other document holds
         first = np.zeros(len(n), bool)
         first[np.unique(node, return_index=True)[1]] = True
-        for i in np.flatnonzero(first & (n >= 5) & (alone <= n * (100 - PERCENT) // 100)):
+        for i in np.flatnonzero(first & (n >= 4) & (alone <= n * (100 - PERCENT) // 100)):
             a, b = ends[i], ends[i + 1]
             kept[i] = _packed(shingles[a:b])
             rare[i] = alone[i] + np.searchsorted(levels[a:b], frequent)

@@ -46,6 +46,7 @@ def test_equals_all_pairs(spark, frequent):
                 copy[at:at + rng.randrange(2)] = [word() for _ in range(rng.randrange(3))]
             rows.append((rng.randrange(10**6), " ".join(copy).title() if rng.random() < 0.3 else "\n".join(copy)))
     rows += [(5, None), (6, ""), (7, " \t"), (8, "one two"), (9, "One  two"), (3, "two one"), (None, "one two"), (None, None),
+             (12, "a b c d e f g h"), (13, "a b c d e f g h i"), (14, "z a b c d e f g h"), (15, "k l m n o p q"), (16, "k l m n o p q r"),
              (10, "la " * 9000), (11, "la la la la la"), rows[0], rows[0]]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n long").repartition(3)
     got = [(str(r.doc_id), r.n_shingles, r.component_id) for r in similar.similar_documents(docs, frequent=frequent).collect()]
