@@ -1,6 +1,6 @@
 """Toxicity scores for texts whose abusive words may be disguised.
 
-A noisy channel undoes the disguise: each suspicious token is a lattice of
+A noisy channel undoes the disguise: each token that may hide a known stem is a lattice of
 readings (letters for digits and signs, letters repeated or spaced out), and
 Viterbi decoding picks the likeliest one under a character trigram model of the
 whole corpus.  The restored words are then scored by word stems learned from
@@ -32,7 +32,6 @@ SEPARATORS = " .-_*~'"
 _EDGES = ".,;:?!\"()[]{}<>…«»“”„¡¿'"
 _SKELETON = str.maketrans({**{k: v[0] for k, v in READINGS.items()}, "l": "i", **dict.fromkeys(SEPARATORS)})
 _RUNS = re.compile(r"(.)\1+")
-_DISGUISED = re.compile(r"\w[^\w\s]+\w|\d|[@$€!|+]|(.)\1\1|(.)\2.*(.)\3")
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
 # ---------------------------------------------------------------- character model
@@ -204,7 +203,7 @@ class Scorer:
         """The stem that a token begins with, in plain or in disguise."""
         word = token.strip(_EDGES)
         found = self._plain(word)
-        if found is None and (" " in token or _DISGUISED.search(token)):
+        if found is None:
             bare = self._skeleton(token.strip(".,;:?\"()"))
             if any(bare[at:at + n] in self.skeletons for n in self.skeleton_lengths for at in (range(len(bare)) if " " in token else (0,))):
                 restored = restore(token.strip(".,;:?\"()"), self.model)

@@ -28,7 +28,7 @@ def test_held_out_documents_and_disguises(spark, corpus):
     scorer = toxicity.fit(docs, labels.where("doc_id % 4 != 2"))
     got = toxicity.with_toxicity(docs, scorer).join(labels.where("doc_id % 4 = 2"), "doc_id").collect()
     assert got and all((r.toxicity >= toxicity.TOXIC_SCORE) == bool(r.toxic) for r in got)
-    for hidden in ("gr1mble", "GR!MBL3", "g r i m b l e", "griiiimble", "g.r.i.m.b.l.e", "the 20rnux of"):
+    for hidden in ("gr1mble", "GR!MBL3", "g r i m b l e", "griiiimble", "g.r.i.m.b.l.e", "g_r_i_m_b_l_e", "griimble", "the 20rnux of"):
         assert scorer.score(f"the river {hidden} of winter") > toxicity.TOXIC_SCORE, hidden
     for clean in (None, "", " \n ", "1234 !!! 5", "a b c d e f g", "grim humble seasons", "x" * 20000, "la " * 20000):
         assert scorer.score(clean) < toxicity.TOXIC_SCORE
