@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, language_model, licences, lines, pieces, quality, shards, similar, token_files, toxicity
+from larder.llm import decontaminate, language_model, licences, lines, pieces, quality, shards, similar, sketches, token_files, toxicity
 from larder.sources.tables import read_table
 
 
@@ -85,6 +85,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_documents(read_table(spark, tables_dir, "documents"))
 
 
+def sketched_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its number of distinct 4-word shingles, its group of near copies, and whether it is the one to keep."""
+    return sketches.near_duplicate_groups(read_table(spark, tables_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: its log-probability under a model of six sevenths of the ids, and by word counts alone."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (_remainder(7) == 2).alias("held"))
