@@ -65,10 +65,14 @@ def _walk(shingles: np.ndarray, row: np.ndarray, out: np.ndarray) -> None:
             return
 
 
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def _sketched(batches):
-    """(key, node, size, bands, shingles) of each (key, text); equal sets have equal nodes."""
+    """(key, digest, node, size, bands) of each (key, digest, text); equal sets have equal nodes."""
     for batch in batches:
-        sets, offsets = shingle_sets(batch.column(1), SHINGLE_WORDS)
+        sets, offsets = shingle_sets(batch.column(2), SHINGLE_WORDS)
         sizes = np.diff(offsets)
         mixed = np.concatenate([[np.uint64(0)], np.cumsum(words.mix(sets))])
         nodes = words.mix(mixed[offsets[1:]] - mixed[offsets[:-1]] + sizes.astype(np.uint64)).view(np.int64)
@@ -76,11 +80,14 @@ def _sketched(batches):
         bands = np.zeros(signs.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(BAND_PLACES):
             bands = words.mix(bands * np.uint64(0xD1342543DE82EF95) + signs[:, :, i])
-        lists = lambda counts, values: pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values.view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(nodes), pa.array(sizes), lists(np.where(sizes > 0, BANDS, 0), bands.ravel()), lists(sizes, sets)],
-            names=["key", "node", "n", "bands", "shingles"])
+            [batch.column(0), batch.column(1), pa.array(nodes), pa.array(sizes), _lists(np.where(sizes > 0, BANDS, 0), bands.ravel())],
+            names=["key", "digest", "node", "n", "bands"])
+
+
+def _sets(texts: pa.Array) -> pa.Array:
+    sets, offsets = shingle_sets(texts, SHINGLE_WORDS)
+    return _lists(np.diff(offsets), sets)
 
 
 def _measured(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -129,13 +136,17 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     component only if it has no other key.  Other columns don't matter.
     """
     key_type = docs.schema[key].dataType.simpleString()
-    sketched = saved(docs.select(F.col(key), F.col(text)).mapInArrow(
-        _sketched, f"key {key_type}, node bigint, n bigint, bands array<bigint>, shingles array<bigint>"), "sketches")
-    nodes = sketched.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    sketched = saved(texts.mapInArrow(_sketched, f"key {key_type}, digest bigint, node bigint, n bigint, bands array<bigint>"), "sketches")
 
     members = sketched.select(F.explode("bands").alias("band"), "node").distinct()
     crowded = members.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1")
     members = saved(members.join(crowded, "band"), "members")
+    # only candidates are compared, so only their texts are read again, one of each set
+    wanted = sketched.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("digest").alias("digest"), F.first("n").alias("n"))
+    again = texts.select("digest", "text").join(wanted, "digest").groupBy("node", "n").agg(F.first("text").alias("text"))
+    nodes = saved(again.select("node", "n", F.arrow_udf(_sets, "array<bigint>")("text").alias("shingles")), "sets")
     central = members.join(members.groupBy("node").agg(F.sum("mates").alias("weight")), "node")
     centres = central.groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
     to_centre = members.join(centres, "band").where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
