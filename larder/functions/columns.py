@@ -33,19 +33,32 @@ def basket_schema(price_type: T.DataType = T.IntegerType()) -> T.ArrayType:
     )
 
 
+#: A flat array with its only brackets at the ends, so nothing can follow it.
+_FLAT_ARRAY = r"^\s*\[[^\[\]\\]*\]\s*$"
+#: A product ID that is neither text nor null.
+_OTHER_PRODUCT_ID = r'"ProductID"\s*:\s*(?!null)[^"\s]'
+#: Key that is put behind a basket to see that the basket's JSON value ends where its text does.
+_AFTER = "after the basket"
+
+
 def parse_basket(text: Column | str, price_type: T.DataType = T.IntegerType()) -> Column:
     """Parse basket JSON into an array of line structs.
 
     Field names are case-sensitive; a field of another JSON type is NULL on
     its own; a single object becomes a one-line array; anything malformed,
     truncated, followed by other text or an array of non-objects gives NULL.
+    Nearly all texts are flat arrays and need no more than one plain parse.
     """
+    c, schema = _col(text), basket_schema(price_type)
+    plain = c.rlike(_FLAT_ARRAY) & ~c.rlike(_OTHER_PRODUCT_ID)
+    keys = F.json_object_keys(F.concat(F.lit('{"basket":'), c, F.lit(f',"{_AFTER}":0}}')))
+    whole = F.when(keys == F.array(F.lit("basket"), F.lit(_AFTER)), c)
     typed = T.ArrayType(T.StructType([
-        T.StructField(f.name, T.VariantType() if f.name == "ProductID" else f.dataType) for f in basket_schema(price_type).elementType]))
-    whole = F.when(_col(text).rlike(r"[\]}]\s*$"), _col(text))
-    return F.transform(F.from_json(whole, typed), lambda line: F.when(line.isNotNull(), F.struct(
+        T.StructField(f.name, T.VariantType() if f.name == "ProductID" else f.dataType) for f in schema.elementType]))
+    checked = F.transform(F.from_json(whole, typed), lambda line: F.when(line.isNotNull(), F.struct(
         F.when(F.schema_of_variant(line["ProductID"]) == "STRING", F.try_variant_get(line["ProductID"], "$", "string")).alias("ProductID"),
         line["Quantity"].alias("Quantity"), line["UnitPrice"].alias("UnitPrice"))))
+    return F.when(plain, F.from_json(c, schema)).otherwise(checked)
 
 
 def parse_strict_timestamp_utc(text: Column | str, fmt: str = SALE_TIME_FORMAT) -> Column:
@@ -144,6 +157,11 @@ def local_time(ts: Column, zone: str = "Europe/London") -> Column:
     return F.from_utc_timestamp(ts, zone)
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def double_text(c: Column) -> Column:
     """A double as shortest round-trip text, with '.0' on whole values."""
     return c.cast("string")

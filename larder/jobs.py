@@ -15,9 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales
-from larder.session import work_folder
+from larder.operators import quality
+from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales, stock_costs
+from larder.session import saved, work_folder
 from larder.sources.tables import clustered_write, read_table
+from larder.streaming import nightly
+from larder.streaming.inventory_export import parquet_staging
 
 
 # ---------------------------------------------------------------- inputs
@@ -34,6 +37,13 @@ def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.current_products(product_history_of(spark, tables_dir))
 
 
+def with_uploads(spark: SparkSession, tables_dir: str, table: str, kind: intake.IntakeKind) -> DataFrame:
+    """A staged change table plus the rows staged from uploaded spreadsheets of the same kind."""
+    staged = read_table(spark, tables_dir, table)
+    uploaded = intake.stage(read_table(spark, tables_dir, "workbook_cells"), kind)
+    return staged.unionByName(uploaded.select(*staged.columns))
+
+
 def cost_history_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.supplier_cost_history(read_table(spark, tables_dir, "supplier_cost_changes"))
 
@@ -415,9 +425,7 @@ def basket_parse_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid, invalid and success rate per feed and date category, in one table."""
-    from larder.operators.quality import scorecard
-
-    return scorecard({
+    return quality.scorecard({
         "sales": sales_feed_metrics(spark, tables_dir),
         "deliveries": deliveries_feed_metrics(spark, tables_dir),
         "orders": orders_feed_metrics(spark, tables_dir),
@@ -530,3 +538,55 @@ def supplier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataF
         orders_silver_of(spark, tables_dir), deliveries_silver_of(spark, tables_dir),
         delivery_price_diagnosis(spark, tables_dir),
     )
+
+
+def feed_record_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed records of each feed and folder date were accepted, quarantined, both or neither."""
+    products, costs = catalog_of(spark, tables_dir), current_costs_of(spark, tables_dir)
+    return quality.reconciliation({
+        "sales": sales.outcomes(sales_bronze_of(spark, tables_dir), products),
+        "deliveries": deliveries.outcomes(deliveries_bronze_of(spark, tables_dir), products, costs),
+        "orders": orders.outcomes(orders_bronze_of(spark, tables_dir), products, costs, limits_of(spark, tables_dir)),
+    })
+
+
+def fifo_cost_of_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per product, store and day with the cost of the oldest stock they took."""
+    return stock_costs.fifo_cost(deliveries_bronze_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold in the two weeks before and after each selling-price change."""
+    return stock_costs.price_change_effect(price_history_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
+
+
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that were rejected before spreadsheet uploads corrected the masters and pass now."""
+    # each master is looked up several times, so it is built once
+    limits = saved(limits_of(spark, tables_dir))
+    before = {"products": saved(catalog_of(spark, tables_dir)), "costs": saved(current_costs_of(spark, tables_dir)), "limits": limits}
+    products = master.product_history(with_uploads(spark, tables_dir, "product_changes", intake.PRODUCT))
+    costs = master.supplier_cost_history(with_uploads(spark, tables_dir, "supplier_cost_changes", intake.COST))
+    after = {"products": saved(master.current_products(products)), "costs": saved(master.current_costs(costs)), "limits": limits}
+    only = lambda masters, *names: {name: masters[name] for name in names}
+    released = [
+        ("sales", "TransactionID", "Quantity", sales.newly_accepted(
+            sales_bronze_of(spark, tables_dir), only(before, "products"), only(after, "products"))),
+        ("deliveries", "ReceiptID", "QuantityShipped", deliveries.newly_accepted(
+            deliveries_bronze_of(spark, tables_dir), only(before, "products", "costs"), only(after, "products", "costs"))),
+        ("orders", "OrderID", "RecommendedQuantity", orders.newly_accepted(orders_bronze_of(spark, tables_dir), before, after)),
+    ]
+    return reduce(DataFrame.unionByName, (rows.select(
+        F.lit(feed).alias("feed"), F.col(record).alias("RecordID"), "StoreID", "ProductID",
+        F.col(quantity).cast("double").alias("Quantity"), "SourceFileName") for feed, record, quantity, rows in released))
+
+
+def nightly_close(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Closes every night that isn't closed yet and returns the daily profit as it was known each night.
+
+    All tables are kept below ``root``, where a later call goes on; without it a new folder is taken.
+    """
+    folder = root or work_folder(spark, "nightly")
+    tables = nightly.Tables(**{f: read_table(spark, tables_dir, f) for f in nightly.Tables.__dataclass_fields__})
+    nightly.close_nights(spark, tables, folder, parquet_staging(spark, f"{folder}/inventory"))
+    return nightly.read_profit(spark, folder)

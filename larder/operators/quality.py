@@ -167,3 +167,16 @@ def scorecard(metrics_by_feed: dict[str, DataFrame], target: float = 95.0) -> Da
             "TotalRecords", "SuccessRate", (F.col("SuccessRate") < F.lit(target)).alias("below_target"),
         ))
     return union_strict(*parts)
+
+
+def reconciliation(outcomes: dict[str, DataFrame]) -> DataFrame:
+    """Where each feed's records ended up, per folder date: in silver, in quarantine, in both or in neither.
+
+    ``outcomes`` holds per feed one row (ProcessingDate, accepted, quarantined) for every landed record.
+    """
+    accepted, quarantined = F.col("accepted"), F.col("quarantined")
+    return union_strict(*(rows.groupBy(F.lit(feed).alias("feed"), "ProcessingDate").agg(
+        F.count("*").alias("records"),
+        F.count_if(accepted & ~quarantined).alias("accepted_only"), F.count_if(~accepted & quarantined).alias("quarantined_only"),
+        F.count_if(accepted & quarantined).alias("both"), F.count_if(~accepted & ~quarantined).alias("neither"),
+    ) for feed, rows in outcomes.items()))

@@ -30,7 +30,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.columns import utc_date
 from larder.operators.frames import keep_greatest
+from larder.operators.lookups import KNOWN_FROM, KNOWN_UNTIL
 
 START = "__START_AT"
 END = "__END_AT"
@@ -74,6 +76,33 @@ def scd2_history(
     return versions.where(~F.col("_is_delete")).select(*keys, *payload, F.col(sequence_by).alias(START), END)
 
 
+def known_versions(
+    changes: DataFrame,
+    keys: list[str],
+    sequence_by: str,
+    is_delete: Column,
+    payload: list[str],
+    tie_breakers: list[str],
+    known_at: str = "ingested_at",
+) -> DataFrame:
+    """The open version of each key as it was known on each day: ``keys + payload + [known_from, known_until]``.
+
+    On any day the open version is the change with the greatest sequence among
+    those that had come in by its end, with the tie rule of :func:`scd2_history`;
+    a delete leaves none.  Changes are reduced to one a key and day first, so a
+    key has at most as many rows as there are days.
+    """
+    rows = changes.where(reduce(lambda a, k: a & F.col(k).isNotNull(), keys, F.col(sequence_by).isNotNull()))
+    change = F.struct(sequence_by, *tie_breakers, F.xxhash64(is_delete, *payload).alias("_payload_hash"),
+                      *(F.col(p).alias(f"_{p}") for p in payload), is_delete.alias("_is_delete"))
+    daily = rows.groupBy(*keys, utc_date(F.col(known_at)).alias(KNOWN_FROM)).agg(F.max(change).alias("_last"))
+    by_day = Window.partitionBy(*keys).orderBy(KNOWN_FROM)
+    best = daily.withColumn("_best", F.max("_last").over(by_day)).withColumn("_before", F.lag("_best").over(by_day)).where(
+        ~F.col("_best").eqNullSafe(F.col("_before")))
+    return best.withColumn(KNOWN_UNTIL, F.lead(KNOWN_FROM).over(by_day)).where(~F.col("_best._is_delete")).select(
+        *keys, *(F.col(f"_best._{p}").alias(p) for p in payload), KNOWN_FROM, KNOWN_UNTIL)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """The open version of every key."""
     return history.where(F.col(END).isNull())

@@ -19,7 +19,7 @@ from larder.functions.columns import (
     reason_if,
     within_tolerance,
 )
-from larder.operators import quality
+from larder.operators import lookups, quality
 from larder.operators.frames import filter_rules, require_columns
 from larder.operators.lookups import with_dimension
 
@@ -64,13 +64,9 @@ def sound() -> Column:
 
 def _checked(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
     """Rows joined once to current products and current supplier costs."""
-    with_products = with_dimension(
-        bronze_df,
-        products.select("ProductID", "ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"),
-        key="ProductID",
-        prefix="pm_",
-    )
-    return with_dimension(with_products, costs.select("ProductID", "SupplierID", "SupplierPrice"), "ProductID", "sc_")
+    with_products = with_dimension(bronze_df, products, key="ProductID", prefix="pm_",
+                                   columns=["ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"])
+    return with_dimension(with_products, costs, "ProductID", "sc_", columns=["SupplierID", "SupplierPrice"])
 
 
 def _supplier_matches() -> Column:
@@ -82,7 +78,10 @@ def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataF
 
     The master's product name and unit replace the file's.
     """
-    checked = _checked(bronze_df, products, costs)
+    return _silver_from_checked(_checked(bronze_df, products, costs))
+
+
+def _silver_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(_accepted()).select(
         "ReceiptID", "ShipmentDate", "StoreID", "SupplierID", "ProductID",
         *[F.col(f"pm_{c}").alias(c) for c in ("ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure")],
@@ -190,6 +189,19 @@ def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, costs: Data
     return quality.metrics_from_indicators(counts, "ShipmentDateCategory", generated_at)
 
 
+def outcomes(bronze_df: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """(ProcessingDate, accepted, quarantined) of every delivery row."""
+    return _checked(bronze_df, products, costs).select(
+        "ProcessingDate", F.coalesce(_accepted(), F.lit(False)).alias("accepted"), (quality.fired_count(_rules()) > 0).alias("quarantined"))
+
+
+def newly_accepted(bronze_df: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Silver rows of the deliveries that the masters ``before`` reject and those ``after`` accept."""
+    rows = lookups.with_changed_keys(bronze_df, before, after)
+    rejected = _checked(rows, before["products"], before["costs"]).where(~F.coalesce(_accepted(), F.lit(False))).select(*rows.columns)
+    return _silver_from_checked(_checked(rejected, after["products"], after["costs"]))
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

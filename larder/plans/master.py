@@ -7,11 +7,11 @@ spreadsheets plus the intake columns ``source_file``, ``sheet_name``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import delete_flag
-from larder.operators.scd2 import END, START, current_versions, scd2_history, versions_as_of
+from larder.operators.scd2 import END, START, current_versions, known_versions, scd2_history, versions_as_of
 
 # Tie rule for two staged rows of the same key and sequence value.
 INTAKE_TIE_BREAKERS = ["ingested_at", "source_file", "sheet_name"]
@@ -92,11 +92,31 @@ def current_costs(history: DataFrame) -> DataFrame:
     return current_versions(history).select("ProductID", "SupplierID", "SupplierPrice")
 
 
+def known_products(staged: DataFrame) -> DataFrame:
+    """The current products as they were known on each day, for judging rows by the masters of their night."""
+    return known_versions(staged, ["ProductID"], "StartDate", delete_flag("DeleteFlag", "true"), PRODUCT_PAYLOAD, INTAKE_TIE_BREAKERS)
+
+
+def known_costs(staged: DataFrame) -> DataFrame:
+    """The current supplier costs as they were known on each day."""
+    return known_versions(staged, ["ProductID"], "UpdatedOn", delete_flag("IsActive", "false"), COST_PAYLOAD, INTAKE_TIE_BREAKERS)
+
+
 def products_as_of(history: DataFrame, day: Column) -> DataFrame:
     """Each product's version valid on ``day``; deleted or unlisted products are absent."""
     return versions_as_of(history, day).select("ProductID", *PRODUCT_PAYLOAD, START, END)
 
 
+def _with_previous(history: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Versions that follow another without a gap, with some columns of that one under new names.
+
+    The earlier version ends where the later one starts, so both meet in an
+    equi-join, and a key with many versions is spread over many tasks.
+    """
+    before = history.select(*keys, F.col(END).alias(START), *(F.col(c).alias(new) for c, new in columns.items()))
+    return history.join(before, [*keys, START])
+
+
 def supplier_switches(cost_history: DataFrame) -> DataFrame:
     """Every change of supplier between back-to-back cost versions of a product.
 
@@ -104,23 +124,14 @@ def supplier_switches(cost_history: DataFrame) -> DataFrame:
     where it starts (no gap from a retirement) and names another supplier
     (NULL-safe).
     """
-    w = Window.partitionBy("ProductID").orderBy(START)
-    prev = cost_history.select(
-        "ProductID",
-        START,
-        F.col("SupplierID").alias("new_supplier"),
-        F.col("SupplierPrice").alias("new_price"),
-        F.lag("SupplierID").over(w).alias("old_supplier"),
-        F.lag("SupplierPrice").over(w).alias("old_price"),
-        F.lag(END).over(w).alias("_prev_end"),
-    )
-    return prev.where(
-        (F.col("_prev_end") == F.col(START)) & ~F.col("old_supplier").eqNullSafe(F.col("new_supplier"))
-    ).select(
-        "ProductID",
-        F.col(START).alias("switched_at"),
-        "old_supplier",
-        "new_supplier",
-        "old_price",
-        "new_price",
-    )
+    both = _with_previous(cost_history, ["ProductID"], {"SupplierID": "old_supplier", "SupplierPrice": "old_price"})
+    return both.where(~F.col("old_supplier").eqNullSafe(F.col("SupplierID"))).select(
+        "ProductID", F.col(START).alias("switched_at"), "old_supplier", F.col("SupplierID").alias("new_supplier"),
+        "old_price", F.col("SupplierPrice").alias("new_price"))
+
+
+def price_changes(price_history: DataFrame) -> DataFrame:
+    """(ProductID, StoreID, changed_at, old_price, new_price) where a selling price follows another one without a gap."""
+    both = _with_previous(price_history, ["ProductID", "StoreID"], {"SellingPrice": "old_price"})
+    return both.where(F.col("old_price") != F.col("SellingPrice")).select(
+        "ProductID", "StoreID", F.col(START).alias("changed_at"), "old_price", F.col("SellingPrice").alias("new_price"))

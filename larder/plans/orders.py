@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import folder_date, folder_date_text, round_half_up, within_tolerance
-from larder.operators import quality
+from larder.operators import lookups, quality
 from larder.operators.frames import require_columns
 from larder.operators.lookups import with_dimension
 
@@ -105,18 +105,18 @@ def _records(bronze_df: DataFrame) -> DataFrame:
     )
 
 
-def _checked(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
+def _with_masters(records: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
     """Records joined once to products, current supplier costs and safety limits."""
-    df = with_dimension(
-        _records(bronze_df),
-        products.select("ProductID", "ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"),
-        "ProductID",
-        "pm_",
-    )
-    df = with_dimension(df, costs.select("ProductID", "SupplierID", "SupplierPrice"), "ProductID", "sc_")
+    df = with_dimension(records, products, "ProductID", "pm_",
+                        columns=["ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"])
+    df = with_dimension(df, costs, "ProductID", "sc_", columns=["SupplierID", "SupplierPrice"])
     return with_dimension(df, limits, ["ProductID", "StoreID"], "th_")
 
 
+def _checked(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
+    return _with_masters(_records(bronze_df), products, costs, limits)
+
+
 def _flags() -> dict[str, Column]:
     is_line = F.col("_pos").isNotNull()
     complete = (
@@ -146,7 +146,10 @@ def silver(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits:
 
     Costs are rounded half-up to 2 places after the checks.
     """
-    checked = _checked(bronze_df, products, costs, limits)
+    return _silver_from_checked(_checked(bronze_df, products, costs, limits))
+
+
+def _silver_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(_accepted()).select(
         "OrderID", "GeneratedDateTime", "StoreID", "OrderDate", "ExpectedDeliveryDate", "ProductID",
         F.coalesce(F.col("pm_ProductName"), F.col("ProductName")).alias("ProductName"),
@@ -239,6 +242,20 @@ def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, costs: Data
     return quality.metrics_from_indicators(counts, "OrderDateCategory", generated_at)
 
 
+def outcomes(bronze_df: DataFrame, products: DataFrame, costs: DataFrame, limits: DataFrame) -> DataFrame:
+    """(ProcessingDate, accepted, quarantined) of every order line and every order without lines."""
+    return _checked(bronze_df, products, costs, limits).select(
+        "ProcessingDate", F.coalesce(_accepted(), F.lit(False)).alias("accepted"), (quality.fired_count(_rules()) > 0).alias("quarantined"))
+
+
+def newly_accepted(bronze_df: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Silver rows of the lines that the masters ``before`` reject and those ``after`` accept."""
+    records = lookups.with_changed_keys(_records(bronze_df), before, after)
+    judged = _with_masters(records, before["products"], before["costs"], before["limits"])
+    rejected = judged.where(~F.coalesce(_accepted(), F.lit(False))).select(*records.columns)
+    return _silver_from_checked(_with_masters(rejected, after["products"], after["costs"], after["limits"]))
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

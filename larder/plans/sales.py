@@ -19,7 +19,7 @@ from larder.functions.columns import (
     reason_if,
     sale_date,
 )
-from larder.operators import quality
+from larder.operators import lookups, quality
 from larder.operators.lookups import with_dimension
 
 FEED = "daily_sales"
@@ -97,14 +97,14 @@ def _records(bronze_df: DataFrame) -> DataFrame:
     )
 
 
-def _checked(bronze_df: DataFrame, products: DataFrame) -> DataFrame:
+def _with_masters(records: DataFrame, products: DataFrame) -> DataFrame:
     """Records joined once to the current products, ready for silver and quarantine."""
-    return with_dimension(
-        _records(bronze_df),
-        products.select("ProductID", "ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"),
-        key="ProductID",
-        prefix="pm_",
-    )
+    return with_dimension(records, products, key="ProductID", prefix="pm_",
+                          columns=["ProductName", "CategoryID", "DepartmentID", "Description", "UnitOfMeasure"])
+
+
+def _checked(bronze_df: DataFrame, products: DataFrame) -> DataFrame:
+    return _with_masters(_records(bronze_df), products)
 
 
 def _accepted(df: DataFrame) -> Column:
@@ -147,9 +147,10 @@ def quarantine(bronze_df: DataFrame, products: DataFrame) -> DataFrame:
     return quarantine_from_checked(_checked(bronze_df, products))
 
 
-def _rules() -> list[Column]:
+def _rules(on_every_line: bool = False) -> list[Column]:
+    """The quarantine rules; those of a whole till row fire on its first line only, unless ``on_every_line``."""
     is_line = F.col("_pos").isNotNull()
-    first_of_record = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    first_of_record = F.lit(on_every_line) | F.col("_pos").isNull() | (F.col("_pos") == 0)
     pid, qty, price = F.col("ProductID"), F.col("Quantity"), F.col("UnitPrice")
     quality_reason = join_reasons(
         reason_if(pid.isNull() | (pid == ""), "ProductID null"),
@@ -229,6 +230,21 @@ def feed_metrics_one_pass(bronze_df: DataFrame, products: DataFrame, generated_a
     return quality.metrics_from_indicators(counts, "TransactionDateCategory", generated_at)
 
 
+def outcomes(bronze_df: DataFrame, products: DataFrame) -> DataFrame:
+    """(ProcessingDate, accepted, quarantined) of every basket line and every till row without lines."""
+    checked = _checked(bronze_df, products)
+    return checked.select("ProcessingDate", F.coalesce(_accepted(checked), F.lit(False)).alias("accepted"),
+                          (quality.fired_count(_rules(on_every_line=True)) > 0).alias("quarantined"))
+
+
+def newly_accepted(bronze_df: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Silver rows of the lines that the masters ``before`` reject and those ``after`` accept."""
+    records = lookups.with_changed_keys(_records(bronze_df), before, after)
+    judged = _with_masters(records, before["products"])
+    rejected = judged.where(~F.coalesce(_accepted(judged), F.lit(False))).select(*records.columns)
+    return silver_from_checked(_with_masters(rejected, after["products"]))
+
+
 def expectation_counts(silver_df: DataFrame) -> DataFrame:
     return quality.expectation_counts(silver_df, expectations())
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from larder.plans import intake
+from larder.sources.snapshots import read_if_there
 from larder.sources.tables import replace_partitions
 from larder.streaming.common import read_back, run_available, write_batch
 
@@ -47,7 +47,4 @@ def run_intake(spark: SparkSession, stream: DataFrame, root: str, checkpoint: st
 
 def read_staging(spark: SparkSession, root: str, kind: intake.IntakeKind, schema: T.StructType) -> DataFrame:
     """A staging table; empty when no file of that kind has arrived yet."""
-    try:
-        return spark.read.schema(schema).parquet(staging_path(root, kind)).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_there(spark, staging_path(root, kind), schema).select(*schema.fieldNames())

@@ -25,6 +25,12 @@ def _one(spark, expr, value, schema="v string"):
         ('[{"ProductID":{"a":1},"Quantity":2,"UnitPrice":3}]', [(None, 2, 3)]),
         ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}] x', None),
         ('[{"productid":"P1","Quantity":2.0,"UnitPrice":3}]', [(None, None, 3)]),
+        (' [{"ProductID":"a]b","Quantity":2,"UnitPrice":3}]\n', [("a]b", 2, 3)]),
+        ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}]]', None),
+        ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}] {}', None),
+        ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}][{"ProductID":"P2","Quantity":1,"UnitPrice":1}]', None),
+        ('[{"ProductID":"P1","Quantity":2,"UnitPrice":3}],"x":[1]', None),
+        ('{"ProductID":"P1","Quantity":2,"UnitPrice":3}}', None),
     ],
 )
 def test_parse_basket(spark, text, expected):

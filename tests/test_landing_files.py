@@ -1,5 +1,6 @@
 """Landed feed files read as streams, through the incremental feed runner."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -110,3 +111,24 @@ def test_load_watermark_is_declared_on_load_time(spark, scratch_dir):
     with contextlib.redirect_stdout(out):
         marked.explain()
     assert marked.isStreaming and "EventTimeWatermark" in out.getvalue() and "LoadTimestamp" in out.getvalue()
+
+
+def test_hours_are_final_and_leave_the_state_once_late_rows_are_not_expected(spark, scratch_dir):
+    from larder.sources.feeds import read_landed_rows
+    from larder.streaming.loads import hourly_loads, run_hourly_loads
+
+    schema = "LoadTimestamp timestamp, ProcessingDate date"
+    landing, path, checkpoint = (os.path.join(scratch_dir, n) for n in ("landed", "hours", "checkpoint"))
+
+    def land(*hours):
+        times = [(dt.datetime(2025, 1, 1, h, 10), None) for h in hours]
+        spark.createDataFrame(times, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = read_landed_rows(spark, landing, spark.createDataFrame([], schema).schema, streaming=True)
+        return run_hourly_loads(spark, stream, path, checkpoint)["stateOperators"][0]["numRowsTotal"]
+
+    assert land(1, 1, 2) == 2
+    assert land(9) == 1  # hours 1 and 2 are written, only hour 9 is open
+    assert land(1, 20) == 1  # a row of hour 1 comes too late
+    written = {r.loaded_from.hour: r.rows for r in spark.read.parquet(path).collect()}
+    assert written == {1: 2, 2: 1, 9: 1}
+    assert hourly_loads(spark.read.schema(schema).parquet(landing)).where("loaded_from < '2025-01-01 02:00'").first().rows == 3

@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from larder.plans import inventory, profit
-from larder.streaming.inventory_export import export_movements
+from larder.sources import snapshots
+from larder.streaming.inventory_export import delivered_movements, export_movements, parquet_staging, publish_marks
 
 D = dt.date(2025, 2, 28)
 T = dt.datetime(2025, 2, 28, 22, 0)
@@ -68,36 +70,59 @@ SILVER_SALES = "ProductID string, StoreID string, Quantity int, LoadTimestamp ti
 SILVER_DELIVERIES = "ProductID string, StoreID string, QuantityShipped double, LoadTimestamp timestamp"
 
 
+T0 = dt.datetime(2025, 1, 1)
+
+
+def hours(n):
+    return T0 + dt.timedelta(hours=n)
+
+
+def exported(staging):
+    return sorted((r.ProcessType, r.ProductID, r.DeltaQuantity) for r in delivered_movements(staging).collect())
+
+
+def stored_marks(spark, path):
+    return {r.ProcessType: r.LastUpdatedOn for r in snapshots.current(spark, path).collect()}
+
+
 def test_export_is_exactly_once(spark, scratch_dir):
-    marks_path, staging = f"{scratch_dir}/marks", f"{scratch_dir}/staging"
-    t0 = dt.datetime(2025, 1, 1)
-    marks(spark, [("Daily Sales", t0), ("Inbound Deliveries", t0)]).write.parquet(marks_path)
-    sales_rows = spark.createDataFrame([("P1", "S1", 2, t0 + dt.timedelta(hours=1)),
-                                        ("P1", "S1", 3, t0 + dt.timedelta(hours=2)),
-                                        ("P2", "S1", 1, t0)], SILVER_SALES)
-    deliveries_rows = spark.createDataFrame([("P1", "S1", 10.0, t0 + dt.timedelta(hours=3))], SILVER_DELIVERIES)
-    first = {(r.ProcessType, r.ProductID): r.DeltaQuantity
-             for r in export_movements(spark, sales_rows, deliveries_rows, marks_path, staging).collect()}
-    assert first == {("Daily Sales", "P1"): -5.0, ("Inbound Deliveries", "P1"): 10.0}
-    again = export_movements(spark, sales_rows, deliveries_rows, marks_path, staging).collect()
-    assert again == []
-    assert spark.read.parquet(staging).count() == 2
-    stored = {r.ProcessType: r.LastUpdatedOn for r in spark.read.parquet(marks_path).collect()}
-    assert stored == {"Daily Sales": t0 + dt.timedelta(hours=2), "Inbound Deliveries": t0 + dt.timedelta(hours=3)}
-
-
-def test_export_rerun_after_a_stop_does_not_repeat(spark, scratch_dir):
-    marks_path, staging = f"{scratch_dir}/marks", f"{scratch_dir}/staging"
-    t0 = dt.datetime(2025, 1, 1)
-    start = marks(spark, [("Daily Sales", t0), ("Inbound Deliveries", t0)])
-    start.write.parquet(marks_path)
-    sales_rows = spark.createDataFrame([("P1", "S1", 2, t0 + dt.timedelta(hours=1))], SILVER_SALES)
+    path, staging = f"{scratch_dir}/marks", parquet_staging(spark, f"{scratch_dir}/staging")
+    publish_marks(marks(spark, [("Daily Sales", T0), ("Inbound Deliveries", T0), ("Returns", T0)]), path)
+    sales_rows = spark.createDataFrame([("P1", "S1", 2, hours(1)), ("P1", "S1", 3, hours(2)), ("P2", "S1", 1, T0)], SILVER_SALES)
+    deliveries_rows = spark.createDataFrame([("P1", "S1", 10.0, hours(3))], SILVER_DELIVERIES)
+    for _ in range(2):
+        export_movements(spark, sales_rows, deliveries_rows, path, staging)
+        assert exported(staging) == [("Daily Sales", "P1", -5.0), ("Inbound Deliveries", "P1", 10.0)]
+        assert stored_marks(spark, path) == {"Daily Sales": hours(2), "Inbound Deliveries": hours(3), "Returns": T0}
+
+
+@pytest.mark.parametrize("stop_at", range(5))
+def test_a_stop_between_any_two_writes_loses_and_repeats_nothing(spark, scratch_dir, monkeypatch, stop_at):
+    """Writes are: movements, receipt, the marks' rows, the marks' log; each stop comes before or after one of them."""
+    path, staging = f"{scratch_dir}/marks", parquet_staging(spark, f"{scratch_dir}/staging")
+    publish_marks(marks(spark, [("Daily Sales", T0), ("Inbound Deliveries", None)]), path)
     deliveries_rows = spark.createDataFrame([], SILVER_DELIVERIES)
-    export_movements(spark, sales_rows, deliveries_rows, marks_path, staging)
-    # A stop after the staging write but before the marks moved: put the old marks back and rerun.
-    start.write.mode("overwrite").parquet(marks_path)
-    export_movements(spark, sales_rows, deliveries_rows, marks_path, staging)
-    assert spark.read.parquet(staging).where(F.col("ProcessType") == "Daily Sales").count() == 1
+    sales_rows = spark.createDataFrame([("P1", "S1", 2, hours(1))], SILVER_SALES)
+    done = []
+
+    def counted(write):
+        def wrapped(*args, **kwargs):
+            if len(done) == stop_at:
+                raise InterruptedError
+            done.append(write)
+            return write(*args, **kwargs)
+        return wrapped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", counted(DataFrameWriter.parquet))
+        with pytest.raises(InterruptedError):
+            export_movements(spark, sales_rows, deliveries_rows, path, staging)
+    # more has been sold when the next run starts
+    sales_rows = sales_rows.union(spark.createDataFrame([("P1", "S1", 5, hours(2))], SILVER_SALES))
+    for _ in range(2):
+        export_movements(spark, sales_rows, deliveries_rows, path, staging)
+    assert sum(q for _, _, q in exported(staging)) == -7.0
+    assert stored_marks(spark, path) == {"Daily Sales": hours(2), "Inbound Deliveries": None}
 
 
 def test_jdbc_round_trip(spark, scratch_dir):
