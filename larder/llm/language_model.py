@@ -102,6 +102,16 @@ def _ask(counters: int):
     return ask
 
 
+def _totals_as_bytes(totals: np.ndarray) -> bytes:
+    """Counts over all texts in 4 bytes each, or in 8 if one needs them; the last byte says which."""
+    width = 4 if totals.max(initial=0) < 1 << 32 else 8
+    return totals.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def _bytes_as_totals(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[-1]}", len(data) // data[-1])
+
+
 def _count(table: pa.Table) -> pa.Table:
     """Answers each block with the training counts of its n-grams, and with the number of words here and their sum."""
     kinds, grams, counts = (table[c].to_pylist() for c in ("kind", "ngrams", "counts"))
@@ -116,7 +126,7 @@ def _count(table: pa.Table) -> pa.Table:
         at = 0
         for i, own in zip(asked, every):
             grams[i] = grams[i] + sums if kind == _WORDS else b""
-            counts[i] = totals[place[at:at + len(own)]].astype("<u4").tobytes()
+            counts[i] = _totals_as_bytes(totals[place[at:at + len(own)]])
             at += len(own)
     return pa.table([table["counter"], table["block"], table["kind"], pa.array(grams, pa.binary()), pa.array(counts, pa.binary())],
                     names=table.column_names)
@@ -135,7 +145,7 @@ def _score(table: pa.Table) -> pa.Table:
     place[:, :width] = np.frombuffer(places, np.uint8).reshape(-1, width)
     place = place.view("<u4").ravel()
     answers = [[r for r in rows if r[0] == kind] for kind in (_WORDS, _PAIRS)]
-    n_word, n_pair = (np.concatenate([np.frombuffer(r[3], "<u4") for r in a]).astype(float) for a in answers)
+    n_word, n_pair = (np.concatenate([_bytes_as_totals(r[3]) for r in a]).astype(float) for a in answers)
     known = np.concatenate([np.frombuffer(r[2], "<u8")[:-2] for r in answers[0]])
     distinct, total = np.sum([np.frombuffer(r[2], "<i8")[-2:] for r in answers[0]], axis=0)
     _, of = np.unique(_pairs(known[place], starts), return_inverse=True)

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm import language_model as lm
@@ -39,6 +41,16 @@ def test_equals_plain_dictionaries(spark, monkeypatch):
     assert lm.scored(docs.where("held"), "held").where("n_known > 0 or train_tokens > 0").count() == 0
 
 
+def test_a_word_can_occur_more_often_than_32_bits_hold():
+    # three blocks that each hold one word 4 billion times
+    word = np.array([7], "<u8").tobytes()
+    asked = pa.table({"counter": pa.array([0] * 3, pa.int32()), "block": [0, 1, 2], "kind": pa.array([lm._WORDS] * 3, pa.int32()),
+                      "ngrams": pa.array([word] * 3, pa.binary()), "counts": pa.array([np.array([4 * 10**9], "<u4").tobytes()] * 3, pa.binary())})
+    answer = lm._count(asked)
+    assert [lm._bytes_as_totals(c).tolist() for c in answer["counts"].to_pylist()] == [[12 * 10**9]] * 3
+    assert np.frombuffer(answer["ngrams"][0].as_py(), "<i8")[-2:].tolist() == [1, 12 * 10**9]
+
+
 def test_beats_word_counts_on_held_out_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").selectExpr("doc_id", "text", "doc_id % 7 = 2 as held")
     row = lm.scored(docs, "held").where("held_out").selectExpr("sum(score) - sum(base_score) as gain").first()
