@@ -155,7 +155,8 @@ def _table(tokenizer: str) -> ChunkTable:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True  # their strings in a text are ordinary text
+    # the library takes the strings of added tokens out of a text before it looks for words
+    added = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
 
     def encode(chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)]
@@ -163,7 +164,8 @@ def _table(tokenizer: str) -> ChunkTable:
     spec = json.loads(tokenizer)
     byte_level = (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not spec.get("normalizer") \
         and not spec["pre_tokenizer"].get("add_prefix_space")
-    return ChunkTable(_split if byte_level else lambda text: [text] if text else [], encode)
+    whole = lambda text: [text] if text else []
+    return ChunkTable(lambda text: _split(text) if byte_level and not any(a in text for a in added) else whole(text), encode)
 
 
 # ---------------------------------------------------------------- Spark jobs

@@ -7,7 +7,7 @@ import pytest
 from larder.llm import jobs, token_files
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
-ODD = [None, "", " ", "a ", "  a  b ", "\t x \n\n y", "it's  we'll 12 3", "\0 a \0", "é 漢字 🙂   x", "<|endoftext|> a",
+ODD = [None, "", " ", "a ", "  a  b ", "\t x \n\n y", "it's  we'll 12 3", "\0 a \0", "é 漢字 🙂   x", "<|endoftext|> a", "b  <|endoftext|>  c d<|endoftext|>",
        "word " * 30000, "no" * 5000, "a \x85b \x1c c", "same", "same"]
 
 
@@ -25,7 +25,6 @@ def test_files_equal_the_library(spark, data_root, tmp_path):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
     texts = [(i - 1 if i else None, t, "x") for i, t in enumerate(ODD)]
     for df in (spark.createDataFrame(texts, "doc_id long, text string, start string"),
                spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")):
@@ -40,3 +39,21 @@ def test_files_equal_the_library(spark, data_root, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(df.limit(0), TOKENIZER, 2)).count() == 0
     first = jobs.token_file_documents(spark, f"{data_root}/sf0.001").orderBy("start").first()
     assert first.ids_crc32 == crc32(np.array(want[0][2], "<u4").tobytes())
+
+
+def test_a_full_table_forgets_rare_chunks_and_keeps_all_results():
+    from larder.llm.chunks import ChunkTable
+
+    encoded = []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [[len(c), *map(ord, c)] for c in chunks]
+
+    table = ChunkTable(str.split, encode, max_chunks=50)
+    for k in range(40):
+        texts = [f"often so {k * 7 + i} often" for i in range(7)] + [""]
+        ids, starts = table.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [[x for c in t.split() for x in (len(c), *map(ord, c))] for t in texts]
+        assert len(table) <= 60
+    assert encoded.count("often") == encoded.count("so") == 1
