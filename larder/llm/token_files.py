@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -187,20 +188,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, text: s
     def write(batches):
         writer = None
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
             first = 0
-            while first < len(texts):
-                last, size = first, 0
-                while last < len(texts) and size < 1 << 20:
-                    size += len(texts[last])
-                    last += 1
+            while first < batch.num_rows:
+                # about a megabyte at a time, and one long text by itself
+                last = 1 + int(np.searchsorted(ends, (ends[first - 1] if first else 0) + (1 << 20)))
+                texts = [t or "" for t in batch.column(1).slice(first, last - first).to_pylist()]
+                last = first + len(texts)
                 if writer is None:
                     store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
                     store.create_dir(root)
                     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens"
                     stream = store.open_output_stream(posixpath.join(root, name))
                     writer = TokenFileWriter(stream)
-                ids, starts = _table(tokenizer.value).encode(texts[first:last])
+                ids, starts = _table(tokenizer.value).encode(texts)
                 ended = np.insert(ids, starts[1:], end_id)
                 writer.add(batch.column(0).slice(first, last - first), ended, np.diff(starts) + 1)
                 first = last
