@@ -37,7 +37,7 @@ def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.current_products(product_history_of(spark, tables_dir))
 
 
-def with_uploads(spark: SparkSession, tables_dir: str, table: str, kind: intake.IntakeKind) -> DataFrame:
+def changes_with_uploads_of(spark: SparkSession, tables_dir: str, table: str, kind: intake.IntakeKind) -> DataFrame:
     """A staged change table plus the rows staged from uploaded spreadsheets of the same kind."""
     staged = read_table(spark, tables_dir, table)
     uploaded = intake.stage(read_table(spark, tables_dir, "workbook_cells"), kind)
@@ -565,8 +565,8 @@ def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     # each master is looked up several times, so it is built once
     limits = saved(limits_of(spark, tables_dir))
     before = {"products": saved(catalog_of(spark, tables_dir)), "costs": saved(current_costs_of(spark, tables_dir)), "limits": limits}
-    products = master.product_history(with_uploads(spark, tables_dir, "product_changes", intake.PRODUCT))
-    costs = master.supplier_cost_history(with_uploads(spark, tables_dir, "supplier_cost_changes", intake.COST))
+    products = master.product_history(changes_with_uploads_of(spark, tables_dir, "product_changes", intake.PRODUCT))
+    costs = master.supplier_cost_history(changes_with_uploads_of(spark, tables_dir, "supplier_cost_changes", intake.COST))
     after = {"products": saved(master.current_products(products)), "costs": saved(master.current_costs(costs)), "limits": limits}
     only = lambda masters, *names: {name: masters[name] for name in names}
     released = [

@@ -55,8 +55,8 @@ def test_released_lines_are_those_that_only_new_masters_accept(spark, data_root)
     released = jobs.quarantine_release(spark, folder)
     from larder.plans import intake, master
 
-    new_products = master.current_products(master.product_history(jobs.with_uploads(spark, folder, "product_changes", intake.PRODUCT)))
-    new_costs = master.current_costs(master.supplier_cost_history(jobs.with_uploads(spark, folder, "supplier_cost_changes", intake.COST)))
+    new_products = master.current_products(master.product_history(jobs.changes_with_uploads_of(spark, folder, "product_changes", intake.PRODUCT)))
+    new_costs = master.current_costs(master.supplier_cost_history(jobs.changes_with_uploads_of(spark, folder, "supplier_cost_changes", intake.COST)))
     limits = jobs.limits_of(spark, folder)
     pairs = {
         "sales": (jobs.sales_silver(spark, folder), sales.silver(jobs.sales_bronze_of(spark, folder), new_products), ["TransactionID", "StoreID", "ProductID", "Quantity", "SourceFileName"]),
