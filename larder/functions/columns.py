@@ -152,6 +152,11 @@ def clean_header(c: Column | str) -> Column:
     return F.regexp_replace(F.replace(stripped, F.lit(" "), F.lit("_")), HEADER_REMOVED_CHARS, "")
 
 
+def name_key(c: Column | str) -> Column:
+    """A name for comparison: lower case, no surrounding white space, inner runs of it as one space."""
+    return F.lower(F.btrim(F.regexp_replace(_col(c), r"[ \t\r\n]+", " ")))
+
+
 def local_time(ts: Column, zone: str = "Europe/London") -> Column:
     """An instant as wall-clock time in ``zone``."""
     return F.from_utc_timestamp(ts, zone)

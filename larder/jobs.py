@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import quality
-from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales, stock_costs
+from larder.plans import analytics, baskets, deliveries, intake, inventory, layout, master, orders, planning, profit, sales, stock_costs, stock_levels
 from larder.session import saved, work_folder
 from larder.sources.tables import clustered_write, read_table
 from larder.streaming import nightly
@@ -560,6 +560,30 @@ def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_costs.price_change_effect(price_history_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
 
 
+def price_cost_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selling price, supplier cost, product attributes and margin at any moment, per product and store."""
+    return master.price_cost_timeline(
+        product_history_of(spark, tables_dir), price_history_of(spark, tables_dir), cost_history_of(spark, tables_dir))
+
+
+def low_stock_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a store held less of a product than its safety limit."""
+    return stock_levels.low_stock_periods(
+        orders.lines(orders_bronze_of(spark, tables_dir)), deliveries_bronze_of(spark, tables_dir),
+        sales_silver_of(spark, tables_dir), limits_of(spark, tables_dir))
+
+
+def stock_count_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock levels stated in orders against what earlier levels, deliveries and sales imply."""
+    return stock_levels.stock_count_variance(
+        orders.lines(orders_bronze_of(spark, tables_dir)), deliveries_bronze_of(spark, tables_dir), sales_silver_of(spark, tables_dir))
+
+
+def unknown_product_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current products with the names of delivered products that are unknown."""
+    return deliveries.product_suggestions(deliveries_quarantine_of(spark, tables_dir), product_history_of(spark, tables_dir))
+
+
 def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that were rejected before spreadsheet uploads corrected the masters and pass now."""
     # each master is looked up several times, so it is built once

@@ -15,6 +15,7 @@ from larder.functions.columns import (
     folder_date,
     folder_date_text,
     join_reasons,
+    name_key,
     parse_strict_date,
     reason_if,
     within_tolerance,
@@ -22,6 +23,7 @@ from larder.functions.columns import (
 from larder.operators import lookups, quality
 from larder.operators.frames import filter_rules, require_columns
 from larder.operators.lookups import with_dimension
+from larder.operators.scd2 import current_versions
 
 FEED = "inbound_deliveries"
 RAW_COLUMNS = [
@@ -278,3 +280,18 @@ def cost_then_and_now(bronze_df: DataFrame, cost_history: DataFrame) -> DataFram
         "price_now", ok(F.col("supplier_then"), F.col("price_then")).alias("ok_then"),
         ok(F.col("_supplier_now"), F.col("price_now")).alias("ok_now"),
     )
+
+
+def product_suggestions(quarantine_df: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Current products that share a present or former name with products rejected as unknown.
+
+    One row per unknown ID and name with the number of its deliveries; without a
+    name there are no candidates.
+    """
+    unknown = quarantine_df.where(F.col("InvalidationType") == "PRODUCT_NOT_FOUND").groupBy(
+        F.col("ProductID").alias("unknown_id"), name_key("ProductName").alias("name_key")).agg(F.count(F.lit(1)).alias("deliveries"))
+    names = product_history.select("ProductID", name_key("ProductName").alias("name_key")).where("name_key != ''").distinct()
+    candidates = names.join(current_versions(product_history), "ProductID", "left_semi").groupBy("name_key").agg(
+        F.sort_array(F.collect_list("ProductID")).alias("candidates"))
+    return unknown.join(candidates, "name_key", "left").select(
+        "unknown_id", "name_key", "deliveries", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"))

@@ -7,7 +7,7 @@ spreadsheets plus the intake columns ``source_file``, ``sheet_name``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import delete_flag
@@ -135,3 +135,43 @@ def price_changes(price_history: DataFrame) -> DataFrame:
     both = _with_previous(price_history, ["ProductID", "StoreID"], {"SellingPrice": "old_price"})
     return both.where(F.col("old_price") != F.col("SellingPrice")).select(
         "ProductID", "StoreID", F.col(START).alias("changed_at"), "old_price", F.col("SellingPrice").alias("new_price"))
+
+
+def _turns(history: DataFrame, keys: list[str], values: list[str], name: str, start: Column | None = None,
+           end: Column | None = None) -> DataFrame:
+    """(keys, at, name) for every start and end of a version: the values from then on, with ``known`` false after an end."""
+    moments = ((F.col(START) if start is None else start, True), (F.col(END) if end is None else end, False))
+    turn = F.explode(F.array(*(F.struct(at.alias("at"), F.lit(known).alias("known")) for at, known in moments)))
+    known = F.col("_turn.known")
+    return history.withColumn("_turn", turn).where("_turn.at is not null").select(
+        *keys, F.col("_turn.at").alias("at"),
+        F.struct(known.alias("known"), *(F.when(known, F.col(v)).alias(v) for v in values)).alias(name))
+
+
+def price_cost_timeline(product_history: DataFrame, price_history: DataFrame, cost_history: DataFrame) -> DataFrame:
+    """One timeline per product and store of selling price, supplier cost and product attributes, with the margin.
+
+    It covers the time in which the pair has a selling price.  Cost and
+    attributes are NULL where the product has none; product dates count from
+    midnight UTC.  The turning points of the three histories are laid in one
+    order and each carries the latest values on, so no version meets another
+    in a range join.
+    """
+    pair = ["ProductID", "StoreID"]
+    midnight = lambda c: F.timestamp_seconds(F.unix_date(c).cast("long") * 86400)
+    cost_columns, product_columns = ["SupplierID", "SupplierPrice"], ["ProductName", "CategoryID", "DepartmentID"]
+    of_products = _turns(cost_history, ["ProductID"], cost_columns, "cost").unionByName(
+        _turns(product_history, ["ProductID"], product_columns, "product", midnight(START), midnight(END)), allowMissingColumns=True)
+    turns = _turns(price_history, pair, ["SellingPrice"], "price").unionByName(
+        of_products.join(price_history.select(*pair).distinct(), "ProductID"), allowMissingColumns=True)
+    # where one version ends as the next starts, the start counts
+    parts = ["price", "cost", "product"]
+    moments = turns.groupBy(*pair, "at").agg(*(F.max(p).alias(p) for p in parts))
+    so_far = Window.partitionBy(*pair).orderBy("at")
+    states = moments.select(*pair, "at", *(F.last(p, ignorenulls=True).over(so_far).alias(p) for p in parts)).select(
+        *pair, "at", F.coalesce("price.known", F.lit(False)).alias("priced"), "price.SellingPrice",
+        *(f"cost.{c}" for c in cost_columns), *(f"product.{c}" for c in product_columns))
+    values = ["SellingPrice", *cost_columns, *product_columns]
+    timeline = scd2_history(states, pair, "at", ~F.col("priced"), values, tie_breakers=[])
+    return timeline.select(*pair, F.col(START).alias("valid_from"), F.col(END).alias("valid_to"), *values,
+                           (F.col("SellingPrice") - F.col("SupplierPrice")).alias("margin"))
