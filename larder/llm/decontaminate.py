@@ -72,6 +72,9 @@ class TestSuffixes:
         self.known_leads = np.unique(self.leads)
         order = np.argsort(inverse, kind="stable")  # the items of each window
         self.items_of = item[order]
+        # places of item words, with a gap between items so that no match runs on into the next
+        self.item_starts = rows[:-1] + np.arange(len(counts))
+        self.places_of = (at + item)[order]
         self.items_from = np.concatenate([[0], np.cumsum(np.bincount(inverse, minlength=len(first)))])
         top = self.keys.astype(f"S{8 * window}").view(np.uint8).reshape(-1, 8 * window).copy()
         top[np.arange(8 * window) >= 8 * self.lengths[:, None]] = 255
@@ -101,6 +104,37 @@ class TestSuffixes:
         order = np.lexsort((-self.lengths[tests], spots))
         return spots[order], tests[order]
 
+    def matches(self, spots: np.ndarray, tests: np.ndarray, row: np.ndarray) -> list[tuple[int, int, int]]:
+        """(first document word, end, place of the first item word) of verbatim matches, each as long as it gets.
+
+        All places where a window stands in the items are followed from word to
+        word.  Of the matches that end at the same word only the longest counts,
+        and only if no longer one goes on.
+        """
+        found = []
+        last, at, since = (-1, -1), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def close(begun: int | None) -> None:
+            if len(at) and (begun is None or since.min() < begun):
+                longest = int(since.argmin())
+                start = int(since[longest])
+                found.append((start, last[1] + self.window, int(at[longest]) - (last[1] - start)))
+
+        for doc, spot, test in zip(row.tolist(), spots.tolist(), tests.tolist()):
+            here = self.places_of[self.items_from[test]:self.items_from[test + 1]]
+            if self.lengths[test] < self.window:  # a short item, searched whole
+                found.append((spot, spot + int(self.lengths[test]), int(here[0])))
+                continue
+            begun = np.full(len(here), spot)
+            if (doc, spot - 1) == last:
+                near = np.minimum(np.searchsorted(at, here - 1), len(at) - 1)
+                goes_on = at[near] == here - 1
+                begun[goes_on] = since[near[goes_on]]
+            close(int(begun.min()))
+            last, at, since = (doc, spot), here, begun
+        close(None)
+        return found
+
     def overlaps(self, texts: pa.Array, before: pa.Array | None = None) -> pa.Array:
         """An OVERLAP_TYPE value for each text, joined with what earlier blocks have found."""
         n_words, hits, items, passages = [], [], [], []
@@ -126,27 +160,31 @@ class TestSuffixes:
             row = np.searchsorted(rows, spots, "right") - 1
             for pair in np.unique(np.stack([row, tests]), axis=1).T.tolist():
                 items[first + pair[0]].extend(self.ids[self.items_of[self.items_from[pair[1]]:self.items_from[pair[1] + 1]]])
-            one = np.concatenate([[True], spots[1:] != spots[:-1]])  # the longest window of each place
-            spots, tests, row = spots[one], tests[one], row[one]
-            same = (np.diff(spots) == 1) & (np.diff(row) == 0) & (np.diff(self.item[tests]) == 0) & (np.diff(self.item_word[tests]) == 1)
-            begins = np.flatnonzero(np.concatenate([[True], ~same]))
-            ends = np.concatenate([begins[1:], [len(spots)]]) - 1
-            for a, b in zip(begins.tolist(), ends.tolist()):
-                passages[first + row[a]].append({
-                    "item": self.ids[self.item[tests[a]]], "item_word": int(self.item_word[tests[a]]),
-                    "doc_word": int(spots[a] - rows[row[a]]), "n_words": int(spots[b] - spots[a] + self.lengths[tests[b]])})
+            for start, end, place in self.matches(spots, tests, row):
+                item, doc = int(np.searchsorted(self.item_starts, place, "right")) - 1, int(np.searchsorted(rows, start, "right")) - 1
+                passages[first + doc].append({"item": self.ids[item], "item_word": int(place - self.item_starts[item]),
+                                              "doc_word": int(start - rows[doc]), "n_words": int(end - start)})
         if before is not None:
             for i, old in enumerate(before.to_pylist()):
                 hits[i] = _joined(hits[i] + old["hits"])
                 items[i] += old["items"]
-                passages[i] = old["passages"] + passages[i]
+                passages[i] += old["passages"]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(n_words) if n_words else [], pa.int64()), pa.array(hits, pa.list_(_HIT)),
              pa.array([sorted({x for x in i if x is not None}) for i in items], pa.list_(pa.string())),
-             pa.array(passages, pa.list_(_PASSAGE))],
+             pa.array([_longest(p) for p in passages], pa.list_(_PASSAGE))],
             names=["n_words", "hits", "items", "passages"])
 
 
+def _longest(passages: list[dict]) -> list[dict]:
+    """The passages that lie in no other one, by document word."""
+    out: list[dict] = []
+    for p in sorted(passages, key=lambda p: (p["doc_word"], -p["n_words"])):
+        if not out or p["doc_word"] + p["n_words"] > out[-1]["doc_word"] + out[-1]["n_words"]:
+            out.append(p)
+    return out
+
+
 def _joined(spans: list[dict]) -> list[dict]:
     out: list[dict] = []
     for s in sorted(spans, key=lambda s: s["start"]):
@@ -163,8 +201,8 @@ def with_overlap(docs: DataFrame, tests: DataFrame, window: int = WINDOW, block_
 
     ``into`` gets the number of words, the word ranges that lie in any
     occurrence of a window, the sorted distinct ids of the test texts with an
-    occurring window, and the longest verbatim passages with their places; a
-    column of that name is replaced.  A null text has no words.  A test text
+    occurring window, and the longest verbatim passages with their places: all
+    that lie in no longer one, each with one item that holds it; a column of that name is replaced.  A null text has no words.  A test text
     without words is never found; one without an id counts for the ranges only.
     """
     tests = tests.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")

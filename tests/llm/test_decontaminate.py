@@ -45,6 +45,37 @@ def test_equals_brute_force(spark, block_bytes):
             assert doc[p.doc_word:p.doc_word + p.n_words] in bodies
 
 
+def longest_by_hand(doc, items, window):
+    """Ranges of words that some item holds, which can't grow and lie in no other such range."""
+    ranges = set()
+    for w in map(tokens, (body for _, body in items)):
+        for a in range(len(doc)):
+            for s in range(len(w)):
+                n = 0
+                while a + n < len(doc) and s + n < len(w) and doc[a + n] == w[s + n]:
+                    n += 1
+                if n and n >= min(window, len(w)):
+                    ranges.add((a, a + n))
+    return sorted(r for r in ranges if not any(o != r and o[0] <= r[0] and r[1] <= o[1] for o in ranges))
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
+def test_passages_are_as_long_as_they_get(spark, block_bytes):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choice("abc") for _ in range(n))
+    whole = " ".join(f"w{i}" for i in range(30))
+    items = [("A", " ".join(["x", *whole.split()[9:20], "y"])), ("B", whole), ("C", "b c a"), *((str(i), text(12)) for i in range(8))]
+    docs = [(0, f"z {whole} z"), *((i, text(40)) for i in range(1, 40)), (50, "a " * 300)]
+    got = with_overlap(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"),
+                       window=5, block_bytes=block_bytes).collect()
+    for r in got:
+        found = [(p.doc_word, p.doc_word + p.n_words) for p in r.overlap.passages]
+        assert found == longest_by_hand(tokens(r.text), items, 5)
+        for p in r.overlap.passages:
+            assert tokens(dict(items)[p["item"]])[p.item_word:p.item_word + p.n_words] == tokens(r.text)[p.doc_word:p.doc_word + p.n_words]
+    assert [(p["item"], p.doc_word, p.n_words) for p in got[0].overlap.passages] == [("B", 1, 30)]
+
+
 def test_removes_only_documents_with_a_test_passage(spark):
     item = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, "x " + item[20:90], 5), (2, " ".join(item.split()[:9]), 6), (3, None, None)],
