@@ -8,7 +8,7 @@ bucket point to the same shard.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.session import saved, work_folder
@@ -20,9 +20,10 @@ STEP = 8
 MAX_BITS = 56
 
 
-def _prefix(hashed: Column, bits) -> Column:
+def _prefix(hashed: Column, bits: int | Column) -> Column:
     """The leading ``bits`` bits of a hash, of which the first 56 are used."""
-    return F.shiftrightunsigned(F.shiftrightunsigned(hashed, 8), MAX_BITS - bits)
+    rest = F.lit(MAX_BITS) - bits
+    return F.call_function("shiftrightunsigned", F.shiftrightunsigned(hashed, 8), rest.cast("int"))
 
 
 def directory(hashes: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
@@ -59,30 +60,53 @@ def directory(hashes: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         depth = deeper
 
 
+def _dealt(copies: DataFrame, size: Column, limit: int, row: str) -> DataFrame:
+    """Copies that share every bit of their hash, dealt in order over as many shards as their bytes need.
+
+    The copies are counted in the runs of row numbers that single tasks gave out,
+    so that no task ever orders a whole group.
+    """
+    run, at = f"{row}_run", f"{row}_at"
+    copies = saved(copies.withColumn(run, F.shiftright(row, 33)), "copies")
+    runs = copies.groupBy("shard", run).agg(F.count(F.lit(1)).alias("n"), F.max(size).alias("most"))
+    group = Window.partitionBy("shard")
+    earlier = F.sum("n").over(group.orderBy(run)) - F.col("n")
+    places = runs.select("shard", run, F.struct(
+        earlier.alias("earlier"), F.greatest(F.lit(1), F.floor(limit / F.max("most").over(group))).alias("room")).alias(at))
+    number = F.col(at)["earlier"] + F.row_number().over(Window.partitionBy("shard", run).orderBy(row)) - 1
+    part = F.floor(number / F.col(at)["room"]).cast("string")
+    return copies.join(places, ["shard", run]).withColumn("shard", F.concat("shard", F.lit("-"), part)).drop(run, at)
+
+
 def write_shards(docs: DataFrame, text: str = "text", key: str = "doc_id", limit: int = SHARD_BYTES,
                  folder: str | None = None) -> tuple[DataFrame, str]:
     """Write documents as Parquet, one folder a shard, and return the directory and the path.
 
-    A shard is named by its hash prefix in bits.  Documents that agree in key
-    and text share every bit; where such copies alone exceed the limit, they
-    are dealt over as many shards as their bytes need.
+    A shard is named by its hash prefix in bits, in the column ``shard``; a column
+    of that name is replaced.  Documents that agree in key and text share every
+    bit; where such copies alone exceed the limit, they are dealt over as many
+    shards as their bytes need.  A null text has no bytes, and an empty table no
+    shards.
     """
     folder = folder or work_folder(docs.sparkSession, "shards")
     hashed = F.xxhash64(F.col(key), F.col(text))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     shards = saved(directory(docs.select(hashed.alias("hash"), size.alias("size")), limit), "directory").withColumn(
-        "shard", F.concat(F.lit("b"), F.expr("right(lpad(bin(prefix), 64, '0'), bits)"))).withColumn(
-        "parts", F.when((F.col("bytes") > limit) & (F.col("docs") > 1), F.ceil(2 * F.col("bytes") / limit)).otherwise(1).cast("int"))
-    depths = [r.bits for r in shards.select("bits").distinct().collect()]  # at most 57
-    names = {"hash": "_hash", "at": "_at"}
-    while set(names.values()) & set(docs.columns):
-        names = {k: f"_{v}" for k, v in names.items()}
-    rows = docs.withColumn(names["hash"], hashed).withColumn(names["at"], F.explode(F.array(
-        *(F.struct(F.lit(b).alias("bits"), _prefix(F.col(names["hash"]), b).alias("prefix")) for b in depths))) if depths
-        else F.struct(F.lit(0).alias("bits"), F.lit(0).cast("long").alias("prefix")))
-    places = shards.select(F.struct("bits", "prefix").alias(names["at"]), F.col("shard").alias("shard"), "parts")
-    rows = rows.drop("shard", "parts").join(places, names["at"])
-    dealt = F.when(F.col("parts") == 1, F.col("shard")).otherwise(
-        F.concat("shard", F.lit("-"), F.floor(F.rand(7) * F.col("parts")).cast("string")))
-    rows.withColumn("shard", dealt).drop("parts", *names.values()).repartition("shard").write.partitionBy("shard").parquet(folder)
+        "shard", F.concat(F.lit("b"), F.expr("right(lpad(bin(prefix), 64, '0'), bits)")))
+    # all shards have at least this many bits, so a row meets only the few that begin like its own hash
+    shared = shards.agg(F.min("bits")).first()[0] or 0
+    mark = "_"
+    while any(c.startswith(mark) for c in docs.columns):
+        mark += "_"
+    row, bits, prefix, cell, crowded = (f"{mark}{c}" for c in ("row", "bits", "prefix", "cell", "crowded"))
+    places = shards.select(
+        "shard", F.col("bits").alias(bits), F.col("prefix").alias(prefix), F.expr(f"shiftright(prefix, bits - {shared})").alias(cell),
+        ((F.col("bytes") > limit) & (F.col("docs") > 1)).alias(crowded))
+    hashes = hashed.alias(f"{mark}hash")
+    rows = docs.select("*", hashes, F.monotonically_increasing_id().alias(row)).drop("shard").withColumn(
+        cell, _prefix(F.col(f"{mark}hash"), shared)).join(places, cell).where(_prefix(F.col(f"{mark}hash"), F.col(bits)) == F.col(prefix)).drop(
+        f"{mark}hash", cell, bits, prefix)
+    if not places.where(crowded).isEmpty():
+        rows = rows.where(~F.col(crowded)).unionByName(_dealt(rows.where(crowded), size, limit, row))
+    rows.drop(row, crowded).repartition("shard").write.partitionBy("shard").parquet(folder)
     return shards, folder

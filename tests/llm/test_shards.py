@@ -20,6 +20,17 @@ def test_every_row_in_a_shard_that_fits(spark):
     assert not set(parents) & set(leaves) and min(parents.values()) > 2000  # only oversized buckets were split
 
 
+def test_copies_fill_shards_up_to_the_limit(spark):
+    copies = [(5, "z" * 800, i) for i in range(40)] + [(6, "y" * 1500, 40 + i) for i in range(3)]
+    docs = spark.createDataFrame(copies + [(i, "x" * 90, 100 + i) for i in range(200)], "doc_id long, text string, parts int").repartition(6)
+    _, folder = shards.write_shards(docs, limit=2000)
+    rows = spark.read.parquet(folder)
+    assert sorted(r.parts for r in rows.select("parts").collect()) == sorted([*range(43), *range(100, 300)])
+    sizes = {r.shard: r.bytes for r in rows.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    assert max(sizes.values()) <= 2000
+    assert list(sizes.values()).count(1600) >= 20  # two copies of 800 bytes in each
+
+
 def test_small_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
     found, folder = shards.write_shards(docs)
