@@ -584,6 +584,11 @@ def unknown_product_suggestions(spark: SparkSession, tables_dir: str) -> DataFra
     return deliveries.product_suggestions(deliveries_quarantine_of(spark, tables_dir), product_history_of(spark, tables_dir))
 
 
+def profit_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's change in profit from month to month by volume, price, cost and assortment."""
+    return profit.profit_change_drivers(sales_silver_of(spark, tables_dir), cost_history_of(spark, tables_dir))
+
+
 def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that were rejected before spreadsheet uploads corrected the masters and pass now."""
     # each master is looked up several times, so it is built once

@@ -18,7 +18,7 @@ from larder.functions.columns import (
     parse_strict_timestamp_utc,
     sale_date,
 )
-from larder.operators.scd2 import END, START
+from larder.operators.scd2 import with_version_at
 
 # Relative standard error of the HLL sketches behind approximate distinct
 # counts: lgConfigK = 14 keeps the error far inside 5%, and small sets are
@@ -266,17 +266,7 @@ def sales_price_vs_list(sales_silver: DataFrame, price_history: DataFrame) -> Da
         "TransactionID", "ProductID", "StoreID", "UnitPrice",
         parse_strict_timestamp_utc(F.col("TransactionDateTime")).alias("sale_time"),
     )
-    versions = price_history.select(
-        F.col("ProductID").alias("_pid"), F.col("StoreID").alias("_sid"), F.col("SellingPrice").alias("list_price"),
-        F.col(START).alias("_start"), F.col(END).alias("_end"),
-    )
-    joined = lines.join(
-        versions,
-        (lines["ProductID"] == versions["_pid"]) & (lines["StoreID"] == versions["_sid"])
-        & (versions["_start"] <= lines["sale_time"])
-        & (versions["_end"].isNull() | (versions["_end"] > lines["sale_time"])),
-        "left",
-    )
+    joined = with_version_at(lines, price_history, ["ProductID", "StoreID"], F.col("sale_time"), {"SellingPrice": "list_price"})
     diff = F.col("UnitPrice").cast("double") - F.col("list_price")
     return joined.select("TransactionID", "ProductID", "StoreID", "sale_time", "UnitPrice", "list_price",
                          diff.alias("diff"), (diff == 0).alias("matches"))
