@@ -57,3 +57,10 @@ def test_pruned_columns_reach_the_scan(spark, tables):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "Remarks" not in schema and "ExpiryDate" not in schema
     assert "PushedFilters: [IsNotNull(QuantityShipped), IsNotNull(UnitCost), IsNotNull(TotalCost)]" in text
+
+
+@pytest.mark.parametrize("name, key, text", [
+    ("basket_size_stats", "TransactionID", "Description")])
+def test_sales_are_not_grouped_by_product_texts(spark, tables, name, key, text):
+    keys = re.findall(r"Keys \[\d+\]: ([^\n]*)", plan(getattr(jobs, name)(spark, tables)))
+    assert any(key in k for k in keys) and not any(key in k and text in k for k in keys)
