@@ -61,7 +61,7 @@ def test_pruned_columns_reach_the_scan(spark, tables):
 
 @pytest.mark.parametrize("name, key, text", [
     ("basket_size_stats", "TransactionID", "Description"), ("basket_value_quantiles_approx", "TransactionID", "Description"),
-    ("daily_profit_all_days", "TransactionDate", "ProductName")])
+    ("daily_profit_all_days", "TransactionDate", "ProductName"), ("category_daily_margin", "TransactionDate", "ProductName")])
 def test_sales_are_not_grouped_by_product_texts(spark, tables, name, key, text):
     keys = re.findall(r"Keys \[\d+\]: ([^\n]*)", plan(getattr(jobs, name)(spark, tables)))
     assert any(key in k for k in keys) and not any(key in k and text in k for k in keys)
