@@ -65,3 +65,8 @@ def test_pruned_columns_reach_the_scan(spark, tables):
 def test_sales_are_not_grouped_by_product_texts(spark, tables, name, key, text):
     keys = re.findall(r"Keys \[\d+\]: ([^\n]*)", plan(getattr(jobs, name)(spark, tables)))
     assert any(key in k for k in keys) and not any(key in k and text in k for k in keys)
+
+
+def test_stock_costs_sort_once_by_day(spark, tables):
+    sorts = re.findall(r"\) Sort[^\n]*\n[^\n]*\nArguments: ([^\n]*)", plan(jobs.fifo_cost_of_goods(spark, tables)))
+    assert len([s for s in sorts if "day#" in s and "until#" not in s]) == 1
