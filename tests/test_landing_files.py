@@ -97,6 +97,35 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch_dir):
     assert [(g.TotalQuantity, g.TotalAmount) for g in spark.read.parquet(t.gold).collect()] == [(2, 6)]
 
 
+def test_gold_rebuild_neither_shuffles_silver_rows_to_find_dates_nor_reads_other_dates(spark, scratch_dir, monkeypatch):
+    import datetime as dt
+
+    from larder.streaming import feeds
+
+    # Made-up till rows, one sale a day.
+    schema = ("TransactionID string, TransactionDateTime string, StoreID string, ProductDetailsJson string, "
+              "PaymentMethod string, source_file string, file_arrived_at timestamp")
+    sale = lambda day: [(f"T{day}", f"2025-01-0{day} 09:00:00", "S1", '[{"ProductID": "P1", "Quantity": 2, "UnitPrice": 3}]', "CARD",
+                         f"/landing/daily_sales/2025-01-0{day}/a.csv", dt.datetime(2025, 1, day, 22))]
+    plans, write = [], feeds.replace_partitions
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(feeds, "replace_partitions", noted)
+    t = FeedTables(os.path.join(scratch_dir, "tables"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for day in (2, 3):
+            feeds.process_batch(spark, SALES, t, spark.createDataFrame(sale(day), schema), day, lambda: {"products": products(spark, ["P1"])})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all("SortMergeJoin" not in p and "dynamicpruning" in p for p in plans) and len(plans) == 2
+    assert sorted(str(g.TransactionDate) for g in spark.read.parquet(t.gold).collect()) == ["2025-01-02", "2025-01-03"]
+
+
 def test_load_watermark_is_declared_on_load_time(spark, scratch_dir):
     import contextlib
     import io
