@@ -141,6 +141,8 @@ def read_file(data: bytes) -> tuple[pa.Array, np.ndarray, list[int], memoryview]
 
 _BEFORE_WORDS = re.compile(r"(?= [^\s\u180e])")
 _WIDE_SPACE = re.compile(r" [\s\u180e]")
+#: So many words are given to the tokenizer as one text.
+JOINED = 256
 
 
 def _split(text: str) -> list[str]:
@@ -159,14 +161,29 @@ def _table(tokenizer: str) -> ChunkTable:
     # the library takes the strings of added tokens out of a text before it looks for words
     added = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)]
-
     spec = json.loads(tokenizer)
     byte_level = (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not spec.get("normalizer") \
         and not spec["pre_tokenizer"].get("add_prefix_space")
+    has_added = lambda text: any(a in text for a in added)
+    vocabulary = library.get_vocab()
+    n_bytes = np.zeros(1 + max(vocabulary.values(), default=0), np.int64)  # a character of a byte-level token is one byte
+    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        if byte_level and not has_added("".join(chunks)):
+            # one call for many chunks costs less; each one's ids are found by its length
+            starts = [0, *(i for i, chunk in enumerate(chunks) if i and (i % JOINED == 0 or not _BEFORE_WORDS.match(chunk))), len(chunks)]
+            joined = library.encode_batch_fast(["".join(chunks[a:b]) for a, b in zip(starts, starts[1:])], add_special_tokens=False)
+            ids = [i for e in joined for i in e.ids]
+            places = np.concatenate([[0], np.cumsum(n_bytes[ids])])
+            ends = np.cumsum([0, *(len(chunk.encode()) for chunk in chunks)])
+            cuts = np.searchsorted(places, ends)
+            if places[-1] == ends[-1] and np.array_equal(places[cuts], ends):
+                return [ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+        return [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)]
+
     whole = lambda text: [text] if text else []
-    return ChunkTable(lambda text: _split(text) if byte_level and not any(a in text for a in added) else whole(text), encode)
+    return ChunkTable(lambda text: _split(text) if byte_level and not has_added(text) else whole(text), encode)
 
 
 # ---------------------------------------------------------------- Spark jobs

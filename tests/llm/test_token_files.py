@@ -41,6 +41,29 @@ def test_files_equal_the_library(spark, data_root, tmp_path):
     assert first.ids_crc32 == crc32(np.array(want[0][2], "<u4").tobytes())
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no tokenizer")
+def test_new_words_are_encoded_together(monkeypatch):
+    import tokenizers
+
+    library, calls = tokenizers.Tokenizer.from_file(TOKENIZER), []
+
+    class Counting:
+        from_str = staticmethod(lambda text: Counting())
+        get_vocab = staticmethod(library.get_vocab)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        table = token_files._table.__wrapped__(f.read())
+    texts = [" ".join(f"w{i}é{k}" for i in range(500)) for k in range(3)] + [t or "" for t in ODD[:9]]
+    ids, starts = table.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) < 50
+
+
 def test_a_full_table_forgets_rare_chunks_and_keeps_all_results():
     from larder.llm.chunks import ChunkTable
 
