@@ -1,9 +1,14 @@
+import contextlib
 import datetime as dt
+import io
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from larder.operators.scd2 import with_version_at
 from larder.plans import master
 
 SCHEMA = (
@@ -130,3 +135,19 @@ def test_versions_cross_periods(spark):
     got = master.product_history(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.ProductName, r["__START_AT"], r["__END_AT"]) for r in got if r.ProductID == "HOT") == sorted(expected)
     assert sum(r.ProductID != "HOT" and r["__END_AT"] is None for r in got) == 50
+
+
+def test_versions_are_found_in_one_join(spark):
+    history = spark.sql("""select k, v, timestamp(a) __START_AT, timestamp(b) __END_AT from values
+        ('x', 1, '2024-02-10', '2024-11-05'), ('x', 2, '2024-11-05', null), ('y', 3, '2025-01-01', '2025-01-01 12:00:00') t(k, v, a, b)""")
+    rows = spark.sql("""select k, n, timestamp(t) t from values ('x', 1, '2024-02-09'), ('x', 2, '2024-02-10'), ('x', 3, '2024-08-01'),
+        ('x', 4, '2024-11-05'), ('x', 5, '2031-01-01'), ('x', 6, null), ('y', 7, '2025-01-01 11:59:59'), ('y', 8, '2025-01-01 12:00:00'),
+        ('y', 9, '2031-01-01'), (null, 10, '2025-01-01'), ('x', 5, '2031-01-01') t(k, n, t)""")
+    found = with_version_at(rows, history, ["k"], F.col("t"), {"v": "version_then"})
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        found.explain()
+    assert len(re.findall(r"\w+Join ", out.getvalue())) == 1
+    assert sorted((r.n, r.version_then) for r in found.collect()) == [
+        (1, None), (2, 1), (3, 1), (4, 2), (5, 2), (5, 2), (6, None), (7, 3), (8, None), (9, None), (10, None)]
+    assert with_version_at(rows, history.limit(0), ["k"], F.col("t"), {"v": "version_then"}).where("version_then is null").count() == 11
